@@ -1,0 +1,71 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import math
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+COLLECTOR_TABLES = ["aq_locations", "aq_readings_raw", "aq_responses", "aq_landed", "aq_backfill_ranges"]
+
+
+def run_sql(sql: str, tables_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in COLLECTOR_TABLES:
+        path = Path(tables_dir) / f"{name}.parquet"
+        if path.exists():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() and abs(v) < 2**53 else float(f"{v:.9g}")
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None).value if v.tzinfo else v.value
+    if isinstance(v, datetime.datetime):
+        return _norm(pd.Timestamp(v))
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).value
+    if isinstance(v, (np.ndarray, list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _scalar_missing(x) -> bool:
+    return not isinstance(x, (np.ndarray, list, tuple)) and pd.isna(x)
+
+
+def _rows(df: pd.DataFrame) -> Counter:
+    out = Counter()
+    for rec in df.itertuples(index=False, name=None):
+        out[tuple(None if _scalar_missing(x) else _norm(x) for x in rec)] += 1
+    return out
+
+
+def assert_same(spark_df, sql: str, tables_dir: str) -> int:
+    """Assert the Spark DataFrame holds the same bag of rows as the SQL; return the row count."""
+    got = spark_df.toPandas()
+    want = run_sql(sql, tables_dir)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    g = _rows(got)
+    w = _rows(want)
+    if g != w:
+        only_g = list((g - w).items())[:5]
+        only_w = list((w - g).items())[:5]
+        raise AssertionError(
+            f"{sum(g.values())} rows vs {sum(w.values())}; only in Spark: {only_g}; only in SQL: {only_w}"
+        )
+    return sum(g.values())
