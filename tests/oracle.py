@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -32,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return int(v) if v.is_integer() and abs(v) < 2**53 else float(f"{v:.9g}")
+        return int(v) if v.is_integer() and abs(v) < 2**53 else v
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None).value if v.tzinfo else v.value
     if isinstance(v, datetime.datetime):
@@ -48,11 +47,29 @@ def _scalar_missing(x) -> bool:
     return not isinstance(x, (np.ndarray, list, tuple)) and pd.isna(x)
 
 
-def _rows(df: pd.DataFrame) -> Counter:
-    out = Counter()
-    for rec in df.itertuples(index=False, name=None):
-        out[tuple(None if _scalar_missing(x) else _norm(x) for x in rec)] += 1
-    return out
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    return [
+        tuple(None if _scalar_missing(x) else _norm(x) for x in rec)
+        for rec in df.itertuples(index=False, name=None)
+    ]
+
+
+def _sort_key(row: tuple):
+    # Floats are coarsened for ordering only; values are compared with a tolerance.
+    return tuple(
+        (0, "") if v is None else (1, float(f"{v:.5g}")) if isinstance(v, float) else (2, repr(v))
+        for v in row
+    )
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, sql: str, tables_dir: str) -> int:
@@ -60,12 +77,9 @@ def assert_same(spark_df, sql: str, tables_dir: str) -> int:
     got = spark_df.toPandas()
     want = run_sql(sql, tables_dir)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g = _rows(got)
-    w = _rows(want)
-    if g != w:
-        only_g = list((g - w).items())[:5]
-        only_w = list((w - g).items())[:5]
-        raise AssertionError(
-            f"{sum(g.values())} rows vs {sum(w.values())}; only in Spark: {only_g}; only in SQL: {only_w}"
-        )
-    return sum(g.values())
+    g = sorted(_rows(got), key=_sort_key)
+    w = sorted(_rows(want), key=_sort_key)
+    assert len(g) == len(w), f"{len(g)} rows in Spark, {len(w)} in SQL"
+    bad = [(x, y) for x, y in zip(g, w) if not _close(x, y)]
+    assert not bad, f"{len(bad)} rows differ, e.g. Spark {bad[0][0]} vs SQL {bad[0][1]}"
+    return len(g)
