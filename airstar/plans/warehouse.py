@@ -178,8 +178,10 @@ SELECT regexp_replace(city, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', '
 FROM aq_readings_raw
 """
 
-CLEAN_ROWS_SQL = f"""
-WITH typed AS ({RAW_TYPED_SQL}),
+def clean_sql_over(typed: str) -> str:
+    """Clean rows over a relation of typed readings with stripped ``city``."""
+    return f"""
+WITH typed AS ({typed}),
 ranked AS (
   SELECT *, row_number() OVER (
       PARTITION BY city, date_trunc('hour', datetime)
@@ -195,6 +197,9 @@ FROM ranked r LEFT JOIN aq_locations l ON l.city = r.city
 WHERE r.rn = 1
 """
 
+
+CLEAN_ROWS_SQL = clean_sql_over(RAW_TYPED_SQL)
+
 SCAN_RAW_SQL = f"""
 WITH typed AS ({RAW_TYPED_SQL})
 SELECT raw_city AS city, lat, lon, datetime, aqi, co, no, no2, o3, so2, pm2_5, pm10, nh3,
