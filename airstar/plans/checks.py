@@ -84,6 +84,6 @@ CONFORM_TYPES_SQL = STAR_CTES_SQL + "\nUNION ALL\n".join(_CONFORM_PARTS)
 CHECK_NOT_NULL_SQL = STAR_CTES_SQL + "\nUNION ALL\n".join(_NOT_NULL_PARTS)
 CHECK_UNIQUE_SQL = STAR_CTES_SQL + "\nUNION ALL\n".join(_UNIQUE_PARTS)
 CHECK_FOREIGN_KEYS_SQL = STAR_CTES_SQL + "\nUNION ALL\n".join(_FK_PARTS)
-STAR_INTEGRITY_SQL = STAR_CTES_SQL + "\nUNION ALL\n".join(
-    _CONFORM_PARTS + _NOT_NULL_PARTS + _UNIQUE_PARTS + _FK_PARTS
-)
+# All checks over the star CTEs, as one relation.
+STAR_INTEGRITY_BODY = "\nUNION ALL\n".join(_CONFORM_PARTS + _NOT_NULL_PARTS + _UNIQUE_PARTS + _FK_PARTS)
+STAR_INTEGRITY_SQL = STAR_CTES_SQL + STAR_INTEGRITY_BODY
