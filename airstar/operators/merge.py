@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from airstar.functions import utc_date
 from airstar.operators.clean import enrich, latest_per_hour, winner_order
 from airstar.schemas import CLEAN_COLUMNS, MEASURES
-from airstar.session import sized_broadcast
 
 # Columns of the winners store, partitioned by ``event_date``.
 WINNER_COLUMNS = ["city", "datetime", *MEASURES, "ingested_at", "hour_bucket"]
@@ -50,10 +49,15 @@ def merge_plan(store: DataFrame, batch: DataFrame) -> DataFrame:
     untouched groups of those dates, which are carried over unchanged.
     """
     incoming = winners(batch).withColumn("_from_batch", F.lit(True))
-    touched_dates = sized_broadcast(incoming.select(F.col(PARTITION).alias("_d")).distinct())
-    # A semi join on the partition column lets Spark prune the store to the touched dates.
+    # The touched dates are few (at most one per calendar day of the batch's event times), so
+    # they come back as a list and prune the store's partitions statically.
+    dates = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
+    known = [d for d in dates if d is not None]
+    touched = F.col(PARTITION).isin(known) if known else F.lit(False)
+    if len(known) < len(dates):
+        touched = touched | F.col(PARTITION).isNull()
     stored = (
-        store.join(touched_dates, F.col(PARTITION).eqNullSafe(F.col("_d")), "left_semi")
+        store.filter(touched)
         .select(*WINNER_COLUMNS, PARTITION)
         .withColumn("_from_batch", F.lit(False))
     )

@@ -81,8 +81,11 @@ def save_star_tables(cities: DataFrame, times: DataFrame, fact: DataFrame, datab
         (df.write.mode("overwrite").option("path", f"{location}/{name}")
          .saveAsTable(f"{database}.{name}"))
     month = F.date_format(utc_date("observed_at"), "yyyy-MM")
+    # One task per bucket: each writes one file per month for its bucket. A city's fact rows are
+    # bounded by the hours observed, so no bucket grows with a hot city's raw volume.
     (
         fact.withColumn("observed_month", month)
+        .repartition(buckets, "city_id")
         .write.mode("overwrite")
         .option("path", f"{location}/fact_air_quality")
         .partitionBy("observed_month")

@@ -41,9 +41,15 @@ def workspace(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by a reliable checkpoint in the shared folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df``: write it once as Parquet in the shared folder, read it back.
+
+    One pass computes ``df`` (a reliable checkpoint of an uncached plan computes it twice), and
+    a lost executor cannot take the only copy with it.
+    """
+    spark = df.sparkSession
+    path = workspace(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
