@@ -28,17 +28,19 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_utc(text: Column | str) -> Column:
-    """Reading-time text to a UTC instant; null stays null, any other form fails the job."""
+    """Reading-time text to a UTC instant; null stays null, any other form fails the job.
+
+    The text is checked against the accepted form, a missing offset is written as 'Z', and
+    Spark's ISO-8601 cast reads it; the offset in the text fixes the instant, so the session
+    time zone plays no part. Each row is parsed once.
+    """
     t = _col(text)
-    local = F.regexp_replace(F.substring(t, 1, 19), "T", " ")
-    zone = F.substring(t, 20, 6)
-    offset = F.when(zone.isin("", "Z"), F.lit("+00:00")).otherwise(zone)
-    parsed = F.try_to_timestamp(F.concat(local, offset), F.lit("yyyy-MM-dd HH:mm:ssxxx"))
-    return (
-        F.when(t.isNull(), F.lit(None).cast("timestamp"))
-        .when(t.rlike(READING_TIME_FORM) & parsed.isNotNull(), parsed)
-        .otherwise(F.raise_error(F.concat(F.lit("unparseable reading time: "), t)))
-    )
+    with_zone = F.when(F.length(t) == 19, F.concat(t, F.lit("Z"))).otherwise(t)
+    parsed = F.when(t.rlike(READING_TIME_FORM), with_zone.try_cast("timestamp"))
+    failure = F.when(
+        t.isNotNull(), F.raise_error(F.concat(F.lit("unparseable reading time: "), t))
+    ).cast("timestamp")
+    return F.coalesce(parsed, failure)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
