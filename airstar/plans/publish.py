@@ -76,7 +76,7 @@ def save_star_tables(cities: DataFrame, times: DataFrame, fact: DataFrame, datab
     groups by their statistics).
     """
     spark = fact.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
     for name, df in [("dim_city", cities), ("dim_time", times)]:
         (df.write.mode("overwrite").option("path", f"{location}/{name}")
          .saveAsTable(f"{database}.{name}"))

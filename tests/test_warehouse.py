@@ -28,3 +28,22 @@ def test_matches_reference_sql(spark, request, which, name, job, sql):
     tables_dir = request.getfixturevalue(which)
     n = assert_same(job(spark, tables_dir), sql, tables_dir)
     assert n > 0
+
+
+@pytest.mark.parametrize("job", [W.clean_rows, W.dim_time, W.parse_utc_texts], ids=["clean", "dim_time", "parse_utc"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small, job):
+    from pyspark.sql import functions as F
+
+    def instants(df):
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = instants(job(spark, sf_small))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        elsewhere = instants(job(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert in_utc == elsewhere
