@@ -18,7 +18,7 @@ from airstar.operators import clean as clean_ops
 from airstar.operators import ingest as I
 from airstar.schemas import LANDED_ROWS
 from airstar.session import workspace
-from airstar.sources import landing, tables
+from airstar.sources import api, landing, tables
 from airstar.sources import warehouse as store
 
 
@@ -161,6 +161,41 @@ def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return done.select("range_id", "city", "run_date", "label", "start_ts", "end_ts", "status", "n_rows")
 
 
+def collect_live(
+    spark: SparkSession, locations: DataFrame, manifest: DataFrame, as_of: datetime,
+    settings: api.ApiSettings, store_root: str, transport: api.Transport | None = None,
+) -> DataFrame:
+    """One live round against the API: plan, skip landed items, call, stage, classify, land.
+
+    Returns every registry city's status ('skipped', 'ok' or 'error') and entry count.
+    """
+    items = I.poll_plan(locations, as_of)
+    pending = I.skip_landed(items, manifest)
+    calls = landing.stage(
+        api.fetch(pending, settings, transport),
+        f"{store_root}/{landing.STAGING_DIR}/calls-{uuid.uuid4().hex[:12]}",
+    )
+    done = run_round(spark, items, manifest, calls, store_root, history=False)
+    return done.select("city", "run_date", "label", "status", "n_rows", "error")
+
+
+def backfill_live(
+    spark: SparkSession, ranges: DataFrame, locations: DataFrame, manifest: DataFrame,
+    settings: api.ApiSettings, store_root: str, transport: api.Transport | None = None,
+) -> DataFrame:
+    """History load against the API: month chunks per city, landed chunks skipped on request."""
+    items = I.backfill_plan(ranges, locations)
+    marked = I.mark_landed(items, manifest)
+    pending = marked.filter(~(F.col("landed") & F.col("skip_existing"))).drop("landed")
+    calls = landing.stage(
+        api.fetch(pending, settings, transport),
+        f"{store_root}/{landing.STAGING_DIR}/calls-{uuid.uuid4().hex[:12]}",
+    )
+    done = run_round(spark, items, manifest, calls, store_root, history=True)
+    return done.select("range_id", "city", "run_date", "label", "start_ts", "end_ts", "status",
+                       "n_rows", "error")
+
+
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land new responses, rebuild clean from all raw rows, rebuild and publish the star.
 
