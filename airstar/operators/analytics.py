@@ -300,3 +300,33 @@ def sample_readings(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie between 0 and 1")
     return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def daily_worst_city(daily: DataFrame) -> DataFrame:
+    """Per UTC date, the city with the highest daily mean pm2_5 (equal means: first city name)."""
+    valued = daily.filter(F.col("pm2_5_mean").isNotNull())
+    order = Window.partitionBy("date").orderBy(F.col("pm2_5_mean").desc(), F.col("city").asc())
+    ranked = valued.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1)
+    n_cities = F.count(F.lit(1)).over(Window.partitionBy("date"))
+    return (
+        valued.select("date", n_cities.alias("n_cities")).distinct()
+        .join(ranked.select("date", "city", "country", "pm2_5_mean", "n_hours"), "date")
+        .select("date", "city", "country", "pm2_5_mean", "n_hours", "n_cities")
+    )
+
+
+def pollutant_peaks(clean: DataFrame) -> DataFrame:
+    """Per city and pollutant: the greatest reading and the earliest time it was observed."""
+    long = _timed(clean).select(
+        "city", "datetime",
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("pollutant"), F.col(c).cast("double").alias("value"))
+            for c in ["aqi", *CONCENTRATIONS]
+        ])).alias("_m"),
+    ).select("city", "datetime", "_m.pollutant", "_m.value").filter(F.col("value").isNotNull())
+    order = Window.partitionBy("city", "pollutant").orderBy(F.col("value").desc(), F.col("datetime").asc())
+    return (
+        long.withColumn("_rank", F.row_number().over(order))
+        .filter(F.col("_rank") == 1)
+        .select("city", "pollutant", F.col("value").alias("peak_value"), F.col("datetime").alias("peak_at"))
+    )

@@ -112,6 +112,14 @@ def sample_readings(
     return A.sample_readings(tables.raw_readings(spark, tables_dir), fraction, seed)
 
 
+def daily_worst_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.daily_worst_city(A.daily_city_means(clean_rows(spark, tables_dir)))
+
+
+def pollutant_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.pollutant_peaks(clean_rows(spark, tables_dir))
+
+
 # Reference SQL (DuckDB). Means, counts and ranks are exact; the approximate and sampled
 # reports are checked against exact answers by the tests instead.
 
@@ -256,3 +264,22 @@ FROM typed t LEFT JOIN aq_locations l ON l.city = t.city
 WHERE t.datetime IS NOT NULL
 GROUP BY l.country
 """
+
+DAILY_WORST_CITY_SQL = f"""WITH daily AS ({DAILY_CITY_MEANS_SQL})
+SELECT date, city, country, pm2_5_mean, n_hours,
+       count(*) OVER (PARTITION BY date) AS n_cities
+FROM daily WHERE pm2_5_mean IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY pm2_5_mean DESC, city) = 1
+"""
+
+POLLUTANT_PEAKS_SQL = f"""{_CLEAN},
+long AS (
+  SELECT city, datetime, 'aqi' AS pollutant, CAST(aqi AS DOUBLE) AS value FROM clean
+  """ + "".join(
+    f"UNION ALL SELECT city, datetime, '{c}', {c} FROM clean "
+    for c in ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
+) + """)
+SELECT city, pollutant, value AS peak_value, datetime AS peak_at
+FROM long WHERE datetime IS NOT NULL AND value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city, pollutant ORDER BY value DESC, datetime) = 1
+"""

@@ -27,6 +27,8 @@ CASES = [
     ("threshold_exceedances", J.threshold_exceedances, J.THRESHOLD_EXCEEDANCES_SQL),
     ("city_latest_reading", J.city_latest_reading, J.CITY_LATEST_READING_SQL),
     ("registry_unobserved", J.registry_unobserved, J.REGISTRY_UNOBSERVED_SQL),
+    ("daily_worst_city", J.daily_worst_city, J.DAILY_WORST_CITY_SQL),
+    ("pollutant_peaks", J.pollutant_peaks, J.POLLUTANT_PEAKS_SQL),
     ("conform_types", C.conform_types, C.CONFORM_TYPES_SQL),
     ("check_not_null", C.check_not_null, C.CHECK_NOT_NULL_SQL),
     ("check_unique", C.check_unique, C.CHECK_UNIQUE_SQL),
