@@ -4,7 +4,7 @@ A global ``row_number()`` moves every row into one task. Here rows are first gro
 coarse ordered buckets (an hour, a day, a first letter); each bucket's size is counted, the
 exclusive running total over the small table of bucket sizes gives each bucket's offset, and a
 ``row_number`` inside the bucket completes the id. Only the bucket-size table, one row per
-bucket, is ever ordered as a whole; it is materialised and broadcast after a size check.
+bucket, is ever ordered as a whole; it is broadcast after a size check.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstar.session import materialize, sized_broadcast
+from airstar.session import sized_broadcast
 
 _BUCKET = "_id_bucket"
 _OFFSET = "_id_offset"
@@ -38,11 +38,9 @@ def positional_ids(
     b_order = bucket_order if bucket_order is not None else F.col(_BUCKET).asc_nulls_last()
     sizes = keyed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(
-        sizes.select(
-            F.col(_BUCKET).alias("_id_bucket_key"),
-            F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(_OFFSET),
-        )
+    offsets = sizes.select(
+        F.col(_BUCKET).alias("_id_bucket_key"),
+        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(_OFFSET),
     )
     within = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
     numbered = keyed.withColumn("_id_pos", within).join(

@@ -40,23 +40,12 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df``: write it once as Parquet in the shared folder, read it back.
-
-    One pass computes ``df`` (a reliable checkpoint of an uncached plan computes it twice), and
-    a lost executor cannot take the only copy with it.
-    """
-    spark = df.sparkSession
-    path = workspace(spark, "materialized")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    Call it on small or already materialised tables: the row count is an action. Beyond the
-    bound the frame is returned unmarked and the join falls back to a shuffle join.
+    Call it on small sides (dimension tables, bucket offsets, the registry): the row count is
+    an action over the side's plan. Beyond the bound the frame is returned unmarked and the join
+    falls back to a shuffle join.
     """
     n = df.count()
     if n <= max_rows:
