@@ -53,7 +53,8 @@ def classify(calls: DataFrame) -> DataFrame:
     return decoded.select(
         "*",
         F.when(ok, "ok").otherwise("error").alias("status"),
-        F.when(ok, F.coalesce(F.size(ents), F.lit(0))).otherwise(0).cast("long").alias("n_rows"),
+        # An absent list has no entries; size() of null is -1 under legacy (non-ANSI) settings.
+        F.when(ok & ents.isNotNull(), F.size(ents)).otherwise(0).cast("long").alias("n_rows"),
         error.alias("error_text"),
         F.col("start_ts").isNotNull().alias("is_history"),
         F.when(ok, ents).alias("_entries"),

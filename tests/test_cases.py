@@ -109,7 +109,17 @@ def _calls(spark, bodies):
     return spark.createDataFrame(rows, schemas.RESPONSES)
 
 
-def test_payload_edge_cases(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_payload_edge_cases(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        _check_payload_edge_cases(spark)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def _check_payload_edge_cases(spark):
     bodies = ["{}", '{"list": []}', '{"list": [{"dt": 0}]}', "{truncated",
               '{"list": [{"dt": 5}, {"main": {"aqi": 1}}]}',
               '{"list": [{"dt": 7, "main": null, "components": null, "extra": 1}]}']
