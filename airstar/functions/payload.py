@@ -24,32 +24,43 @@ def decode(body: Column | str) -> Column:
 
 
 def _is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    # Reading a VARIANT as an empty struct succeeds exactly for objects, without copying members.
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def _list_field(v: Column) -> Column:
     return F.try_variant_get(v, "$.list", "variant")
 
 
-def entries(v: Column) -> Column:
-    """The ``list`` array as ``array<variant>``; null when absent, null or not an array."""
-    return F.try_variant_get(v, "$.list", "array<variant>")
-
-
 def _entry_ok(e: Column) -> Column:
     dt_type = F.schema_of_variant(F.try_variant_get(e, "$.dt", "variant"))
     return F.coalesce(_is_object(e) & (dt_type == F.lit("BIGINT")), F.lit(False))
 
 
-def body_problem(v: Column) -> Column:
-    """Why a decoded body is unusable, or null when it is usable."""
-    lst = _list_field(v)
+def list_field(v: Column) -> Column:
+    """The ``list`` member as a VARIANT: null when absent, a VARIANT null when explicitly null."""
+    return _list_field(v)
+
+
+def list_entries(lst: Column) -> Column:
+    """A decoded ``list`` member as ``array<variant>``; null when it is not an array."""
+    return F.try_variant_get(lst, "$", "array<variant>")
+
+
+def body_problem(v: Column, lst: Column | None = None, ents: Column | None = None) -> Column:
+    """Why a decoded body is unusable, or null when it is usable.
+
+    ``lst`` and ``ents`` may pass the already extracted ``list`` member and its entries, so a
+    large body is walked once.
+    """
+    lst = _list_field(v) if lst is None else lst
+    ents = list_entries(lst) if ents is None else ents
     list_given = lst.isNotNull() & ~F.is_variant_null(lst)
     return (
         F.when(v.isNull(), F.lit("body is not valid JSON"))
         .when(~_is_object(v), F.lit("body is not a JSON object"))
-        .when(list_given & entries(v).isNull(), F.lit("list is not an array"))
-        .when(list_given & ~F.forall(entries(v), _entry_ok), F.lit("an entry has no integer dt"))
+        .when(list_given & ents.isNull(), F.lit("list is not an array"))
+        .when(list_given & ~F.forall(ents, _entry_ok), F.lit("an entry has no integer dt"))
     )
 
 

@@ -34,11 +34,17 @@ def classify(calls: DataFrame) -> DataFrame:
     ``_entries`` holds the decoded list entries of ok calls, for flattening without a second
     parse. Stored error text has secret URL parameters scrubbed.
     """
-    v = payload.decode("body")
-    decoded = calls.withColumn("_v", v)
-    problem = payload.body_problem(F.col("_v"))
+    # Decode once and extract the list once; later columns refer to these instead of walking
+    # a large body again.
+    decoded = (
+        calls.withColumn("_v", payload.decode("body"))
+        .withColumn("_list", payload.list_field(F.col("_v")))
+        .withColumn("_ents", payload.list_entries(F.col("_list")))
+    )
+    problem = payload.body_problem(F.col("_v"), F.col("_list"), F.col("_ents"))
+    checked = decoded.withColumn("_problem", problem)
     status_200 = F.col("http_status") == 200
-    ok = F.coalesce(status_200, F.lit(False)) & F.col("body").isNotNull() & problem.isNull()
+    ok = F.coalesce(status_200, F.lit(False)) & F.col("body").isNotNull() & F.col("_problem").isNull()
     stored_error = payload.scrub_secrets(F.col("error"))
     error = (
         F.when(ok, F.lit(None).cast("string"))
@@ -47,10 +53,10 @@ def classify(calls: DataFrame) -> DataFrame:
         .when(~status_200,
               F.coalesce(stored_error, F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))))
         .when(F.col("body").isNull(), F.lit("HTTP 200 with an empty body"))
-        .otherwise(F.concat(F.lit("unusable body: "), problem))
+        .otherwise(F.concat(F.lit("unusable body: "), F.col("_problem")))
     )
-    ents = payload.entries(F.col("_v"))
-    return decoded.select(
+    ents = F.col("_ents")
+    return checked.select(
         "*",
         F.when(ok, "ok").otherwise("error").alias("status"),
         # An absent list has no entries; size() of null is -1 under legacy (non-ANSI) settings.
@@ -58,7 +64,7 @@ def classify(calls: DataFrame) -> DataFrame:
         error.alias("error_text"),
         F.col("start_ts").isNotNull().alias("is_history"),
         F.when(ok, ents).alias("_entries"),
-    ).drop("_v")
+    ).drop("_v", "_list", "_ents", "_problem")
 
 
 def fetch_outcomes(calls: DataFrame) -> DataFrame:
