@@ -103,13 +103,6 @@ def unknown_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _star(spark: SparkSession, tables_dir: str):
-    clean = clean_rows(spark, tables_dir)
-    cities = star_ops.dim_city(clean)
-    times = star_ops.dim_time(clean)
-    return clean, cities, times
-
-
 def dim_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_ops.dim_city(clean_rows(spark, tables_dir))
 

@@ -82,3 +82,37 @@ def test_history_urls_carry_bounds_and_the_key_is_masked():
     assert url.startswith("https://air.invalid/v1/air/history?")
     assert "start=1704067200" in url and "end=1706745599" in url
     assert SECRET not in api.mask_key(f"HTTP 401: GET {url}", SETTINGS)
+
+
+def _history_transport(calls):
+    def transport(url: str, timeout: float):
+        calls.add(1)
+        assert "/history?" in url and "start=" in url and "end=" in url
+        start = int(url.split("start=")[1].split("&")[0])
+        return 200, json.dumps({"list": [{"dt": start, "main": {"aqi": 3}, "components": {"no2": 4.5}},
+                                         {"dt": start + 3600, "main": {"aqi": 2}}]})
+    return transport
+
+
+def test_history_load_fetches_month_chunks_and_honours_skipping(spark, tmp_path):
+    ranges = spark.createDataFrame([
+        (1, " Alba", datetime(2024, 1, 20, tzinfo=timezone.utc), datetime(2024, 2, 10, tzinfo=timezone.utc),
+         True, AS_OF),
+        (2, "Brea", datetime(2024, 1, 20, tzinfo=timezone.utc), datetime(2024, 1, 25, tzinfo=timezone.utc),
+         False, AS_OF),
+        (3, "Nowhere", datetime(2024, 1, 1, tzinfo=timezone.utc), datetime(2024, 1, 2, tzinfo=timezone.utc),
+         True, AS_OF),
+    ], schemas.BACKFILL_RANGES)
+    # Alba's January chunk and Brea's are landed already; only Brea's request skips nothing.
+    landed = spark.createDataFrame(
+        [(date(2024, 1, 20), "alba", "2024-01", 5, None, None, AS_OF),
+         (date(2024, 1, 20), "Brea", "2024-01", 5, None, None, AS_OF)], schemas.MANIFEST)
+    calls = spark.sparkContext.accumulator(0)
+    out = G.backfill_live(spark, ranges, _locations(spark), landed, SETTINGS, str(tmp_path / "s"),
+                          _history_transport(calls)).collect()
+    got = {(r.range_id, r.label): (r.status, r.n_rows) for r in out}
+    assert got == {(1, "2024-01"): ("skipped", 0), (1, "2024-02"): ("ok", 2), (2, "2024-01"): ("ok", 2)}
+    assert calls.value == 2
+    rows = landing.read_landed_rows(spark, str(tmp_path / "s")).collect()
+    assert sorted((r.city, r.label, r.aqi) for r in rows) == [
+        ("Alba", "2024-02", 2), ("Alba", "2024-02", 3), ("Brea", "2024-01", 2), ("Brea", "2024-01", 3)]
