@@ -85,11 +85,21 @@ def unknown_city_names(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("country").isNull()).select("city").distinct()
 
 
-def clean_summary(clean: DataFrame) -> DataFrame:
-    """One row: row count, distinct cities in code-point order, first and last instant."""
-    return clean.agg(
+def clean_report(clean: DataFrame) -> DataFrame:
+    """The run summary plus the distinct cities lacking a country, in one aggregation."""
+    unknown = F.sort_array(F.collect_set(F.when(F.col("country").isNull(), F.col("city"))))
+    return clean.agg(*_summary_columns(), unknown.alias("unknown"))
+
+
+def _summary_columns() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("n_rows"),
         F.sort_array(F.collect_set("city")).alias("cities"),
         F.min("datetime").alias("first_datetime"),
         F.max("datetime").alias("last_datetime"),
-    )
+    ]
+
+
+def clean_summary(clean: DataFrame) -> DataFrame:
+    """One row: row count, distinct cities in code-point order, first and last instant."""
+    return clean.agg(*_summary_columns())

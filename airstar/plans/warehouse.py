@@ -65,13 +65,12 @@ def build_clean(spark: SparkSession, tables_dir: str, clean_path: str) -> DataFr
     clean = clean_ops.clean_observations(raw, tables.locations(spark, tables_dir))
     store.write_clean(clean, clean_path)
     written = store.read_clean(spark, clean_path)
-    unknown = [r.city for r in clean_ops.unknown_city_names(written).limit(50).collect()]
-    if unknown:
-        log.warning("cities without a country (first %d shown): %s", len(unknown), unknown)
-    summary = clean_ops.clean_summary(written).first()
+    report = clean_ops.clean_report(written).first()
+    if report.unknown:
+        log.warning("cities without a country: %s", report.unknown)
     log.info(
         "clean: %d rows, %d cities, from %s to %s",
-        summary.n_rows, len(summary.cities), summary.first_datetime, summary.last_datetime,
+        report.n_rows, len(report.cities), report.first_datetime, report.last_datetime,
     )
     return written
 
