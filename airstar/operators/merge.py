@@ -1,10 +1,11 @@
-"""Upserting late rows into the clean table, rewriting only the event dates they touch.
-
-The store behind the clean table keeps each city-hour's winning row together with the columns
-that decide winners (``ingested_at``), partitioned by the UTC date of the hour. Because the
-winner of a group is the greatest row under a fixed order, the new winner of a touched group is
-the greater of the stored winner and the batch's own winner: merging needs the stored rows of
-the touched dates only, and replaying a batch changes nothing.
+"""Upserting late rows into the clean table, touching only the city-hours they change.
+
+The store behind the clean table holds winning rows together with the columns that decide
+winners (``ingested_at``), partitioned by the UTC date of the hour. Because the winner of a group
+is the greatest row under a fixed order, a new winner only ever replaces a smaller one: a merge
+appends the batch winners that beat (or are new to) the stored ones, and never rewrites or
+deletes a file. The current clean row of a group is its greatest stored row. Merging reads the
+stored rows of the touched dates only, and replaying a batch appends nothing.
 """
 
 from __future__ import annotations
@@ -28,25 +29,33 @@ def winners(typed: DataFrame) -> DataFrame:
 
 
 def write_store(rows: DataFrame, path: str) -> None:
-    """Replace the whole winners store."""
-    rows.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    """Create the winners store at the fresh ``path``."""
+    rows.repartition(PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of the store: current winners and the ones they replaced."""
     return spark.read.parquet(path)
 
 
+def current_winners(store: DataFrame) -> DataFrame:
+    """The greatest stored row of every city-hour: the store's current clean rows."""
+    w = Window.partitionBy("city", "hour_bucket").orderBy(*winner_order())
+    top = store.select(*WINNER_COLUMNS).withColumn("_rank", F.row_number().over(w))
+    return top.filter(F.col("_rank") == 1).drop("_rank")
+
+
 def clean_view(store: DataFrame, locations: DataFrame) -> DataFrame:
     """The clean table published from the winners store."""
-    return enrich(store.select(*WINNER_COLUMNS), locations).select(*CLEAN_COLUMNS)
+    return enrich(current_winners(store), locations).select(*CLEAN_COLUMNS)
 
 
 def merge_plan(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """All winners of the event dates that ``batch`` touches, with the action per group.
+    """The winner of every group of the dates that ``batch`` touches, with the action taken.
 
     ``action`` is 'insert' when a touched group had no stored row, 'replace' when a batch row
     wins, 'keep' when the stored winner still wins (it also wins exact ties), and null for the
-    untouched groups of those dates, which are carried over unchanged.
+    groups of those dates that the batch does not touch.
     """
     incoming = winners(batch).withColumn("_from_batch", F.lit(True))
     # The touched dates are few (at most one per calendar day of the batch's event times), so
@@ -79,24 +88,20 @@ def merge_plan(store: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_into_store(spark: SparkSession, store_path: str, batch: DataFrame, work_path: str) -> DataFrame:
-    """Merge ``batch`` (typed rows, stripped city) into the store; return the plan's actions.
+    """Merge ``batch`` (typed rows, stripped city) into the store; return each touched group's action.
 
-    The plan is written once to ``work_path`` (the store cannot be overwritten while it is being
-    read), then only its event-date partitions are replaced, by a dynamic partition overwrite.
+    The plan for the touched groups is written once to the fresh ``work_path``; then the new
+    winners ('insert' and 'replace') are appended to the store. Nothing is rewritten or deleted.
     """
-    plan = merge_plan(read_store(spark, store_path), batch)
-    plan.write.mode("overwrite").parquet(work_path)
+    plan = merge_plan(read_store(spark, store_path), batch).filter(F.col("action").isNotNull())
+    plan.write.mode("errorifexists").parquet(work_path)
     staged = spark.read.parquet(work_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            staged.select(*WINNER_COLUMNS, PARTITION)
-            .repartition(PARTITION)
-            .write.mode("overwrite")
-            .partitionBy(PARTITION)
-            .parquet(store_path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return staged.filter(F.col("action").isNotNull()).select("city", "hour_bucket", "action")
+    (
+        staged.filter(F.col("action").isin("insert", "replace"))
+        .select(*WINNER_COLUMNS, PARTITION)
+        .repartition(PARTITION)
+        .write.mode("append")
+        .partitionBy(PARTITION)
+        .parquet(store_path)
+    )
+    return staged.select("city", "hour_bucket", "action")

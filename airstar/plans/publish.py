@@ -14,7 +14,7 @@ from airstar.plans.checks import STAR_INTEGRITY_BODY
 from airstar.plans.warehouse import CLEAN_ROWS_SQL, STAR_CTES_SQL, build_clean, star_from_tables
 from airstar.schemas import CLEAN, CLEAN_COLUMNS
 from airstar.session import workspace
-from airstar.sources import jdbc
+from airstar.sources import jdbc, versions
 
 log = logging.getLogger("airstar")
 
@@ -22,8 +22,11 @@ log = logging.getLogger("airstar")
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 
 
-def write_clean_csv(clean: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the CSV export at ``path``: UTF-8, header row, rows in chronological order.
+def write_clean_csv(clean: DataFrame, root: str, single_file: bool = False) -> str:
+    """Replace the CSV export at ``root``: UTF-8, header row, rows in chronological order.
+
+    The export is written as a new version and published by moving the pointer; returns the
+    version's folder.
 
     The sort is a range shuffle, so part files in name order hold ascending slices of time.
     ``single_file`` funnels the sorted rows through one writer; use it only for small tables.
@@ -33,16 +36,23 @@ def write_clean_csv(clean: DataFrame, path: str, single_file: bool = False) -> N
     )
     if single_file:
         ordered = ordered.coalesce(1)
+    path = versions.new_version(root)
     (
-        ordered.write.mode("overwrite")
+        ordered.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("timestampFormat", CSV_TIME_FORMAT)
         .csv(path)
     )
+    versions.publish(clean.sparkSession, root, path)
+    return path
 
 
-def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The current CSV export below ``root``."""
+    path = versions.current(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no export below {root}")
     return (
         spark.read.schema(CLEAN)
         .option("header", True)
@@ -77,8 +87,10 @@ def save_star_tables(cities: DataFrame, times: DataFrame, fact: DataFrame, datab
     """
     spark = fact.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
+    for name in ["dim_city", "dim_time", "fact_air_quality"]:
+        _release_external(spark, f"{database}.{name}")
     for name, df in [("dim_city", cities), ("dim_time", times)]:
-        (df.write.mode("overwrite").option("path", f"{location}/{name}")
+        (df.write.mode("errorifexists").option("path", f"{location}/{name}")
          .saveAsTable(f"{database}.{name}"))
     month = F.date_format(utc_date("observed_at"), "yyyy-MM")
     # One task per bucket: each writes one file per month for its bucket. A city's fact rows are
@@ -86,7 +98,7 @@ def save_star_tables(cities: DataFrame, times: DataFrame, fact: DataFrame, datab
     (
         fact.withColumn("observed_month", month)
         .repartition(buckets, "city_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("path", f"{location}/fact_air_quality")
         .partitionBy("observed_month")
         .bucketBy(buckets, "city_id")
@@ -95,6 +107,20 @@ def save_star_tables(cities: DataFrame, times: DataFrame, fact: DataFrame, datab
     )
 
 
+def _release_external(spark: SparkSession, table: str) -> None:
+    """Unregister an earlier external version of ``table``; its files stay where they are.
+
+    A managed table of that name is refused rather than dropped, as dropping it would delete
+    data this job did not write.
+    """
+    if not spark.catalog.tableExists(table):
+        return
+    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Type'").first()
+    if kind is None or kind.data_type.strip().upper() != "EXTERNAL":
+        raise RuntimeError(f"{table} exists and is not an external table; refusing to replace it")
+    spark.sql(f"DROP TABLE {table}")
+
+
 def published_join(spark: SparkSession, database: str) -> DataFrame:
     return spark.sql(f"""
         SELECT f.fact_id, c.city, c.country, t.full_datetime, f.observed_at, f.aqi

@@ -18,8 +18,8 @@ STAGING_DIR = "responses"
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once at ``path`` and return the written copy."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` once at the fresh ``path`` and return the written copy."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

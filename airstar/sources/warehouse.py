@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airstar import schemas
 from airstar.functions import utc_date
+from airstar.sources import versions
 
 STAR_TABLES = {
     "dim_city": schemas.DIM_CITY,
@@ -15,45 +16,46 @@ STAR_TABLES = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def write_clean(clean: DataFrame, root: str) -> None:
+    """Replace the clean table at ``root``: write a new version, then point readers at it."""
+    version = versions.new_version(root)
+    clean.write.mode("errorifexists").parquet(version)
+    versions.publish(clean.sparkSession, root, version)
 
 
-def write_clean(clean: DataFrame, path: str) -> None:
-    """Replace the clean table at ``path`` (Parquet)."""
-    clean.write.mode("overwrite").parquet(path)
-
-
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """Read the clean table; fail when it has never been written."""
-    if not _exists(spark, path):
-        raise FileNotFoundError(f"clean table not found at {path}; build it first")
-    return spark.read.schema(schemas.CLEAN).parquet(path)
+def read_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Read the current clean table; fail when it has never been written."""
+    version = versions.current(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"clean table not found at {root}; build it first")
+    return spark.read.schema(schemas.CLEAN).parquet(version)
 
 
 def write_star_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace one star table below ``root``; the fact is partitioned by observation month."""
-    path = f"{root.rstrip('/')}/{name}"
+    """Replace one star table below ``root`` (a new version, then the pointer moves).
+
+    The fact is partitioned by observation month.
+    """
+    table_root = f"{root.rstrip('/')}/{name}"
+    path = versions.new_version(table_root)
     if name == "fact_air_quality":
         month = F.date_format(utc_date("observed_at"), "yyyy-MM")
         (
             df.withColumn("observed_month", month)
             .sortWithinPartitions("observed_month", "city_id", "time_id")
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy("observed_month")
             .parquet(path)
         )
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
+    versions.publish(df.sparkSession, table_root, path)
     return path
 
 
 def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = f"{root.rstrip('/')}/{name}"
-    if not _exists(spark, path):
-        raise FileNotFoundError(f"star table {name} not found at {path}")
+    path = versions.current(spark, f"{root.rstrip('/')}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"star table {name} not found below {root}")
     schema = STAR_TABLES[name]
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema])

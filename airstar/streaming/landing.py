@@ -1,17 +1,19 @@
 """Continuous landing of recorded API responses with Structured Streaming.
 
 Responses are read as a file stream with a declared schema. Each micro-batch lands its calls
-exactly as the batch job does, and writes its outputs into folders named after the batch id,
-replacing them: a batch replayed after a restart rewrites the same folders, so nothing lands
-twice. A call already processed by an earlier batch is skipped, so a call recorded twice lands
-once even when its copies arrive in different batches.
+exactly as the batch job does and writes its outputs into a new folder per attempt, named after
+the batch id; nothing is ever rewritten or deleted. A batch replayed after a restart writes a
+second attempt, and readers keep one attempt per call, so nothing lands twice. A call already
+processed by an earlier batch is skipped, so a call recorded twice lands once even when its
+copies arrive in different batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airstar import schemas
@@ -35,7 +37,7 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(path)
-    return df.filter(F.col("batch") < batch_id).drop("batch")
+    return df.filter(F.col("batch") < batch_id).drop("batch", "attempt").distinct()
 
 
 def land_batch(batch: DataFrame, batch_id: int, manifest: DataFrame, store_root: str) -> None:
@@ -49,11 +51,12 @@ def land_batch(batch: DataFrame, batch_id: int, manifest: DataFrame, store_root:
         rows = I.flatten(classified).select(*LANDED_ROWS.fieldNames())
         stamp = datetime.now(timezone.utc)
         entries = I.manifest_entries(classified.filter(F.col("status") == "ok"), rows, stamp)
-        suffix = f"batch={batch_id}"
-        rows.write.mode("overwrite").parquet(f"{store_root}/{ROWS_DIR}/{suffix}")
-        entries.write.mode("overwrite").parquet(f"{store_root}/{MANIFEST_DIR}/{suffix}")
+        suffix = f"batch={batch_id}/attempt=a{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(f"{store_root}/{ROWS_DIR}/{suffix}")
+        entries.write.mode("errorifexists").parquet(f"{store_root}/{MANIFEST_DIR}/{suffix}")
         # Written last: a batch counts as processed only once its rows and entries exist.
-        calls.select("call_id").write.mode("overwrite").parquet(f"{store_root}/{CALLS_DIR}/{suffix}")
+        calls.select("call_id").write.mode("errorifexists").parquet(
+            f"{store_root}/{CALLS_DIR}/{suffix}")
     finally:
         pending.unpersist()
 
@@ -83,8 +86,19 @@ def start(
 
 
 def landed_rows(spark: SparkSession, store_root: str) -> DataFrame:
-    """Every row landed so far below ``store_root``."""
+    """Every row landed so far below ``store_root``, each call's rows from one attempt.
+
+    An attempt's rows are committed together, so any attempt holding a call holds all of its
+    rows; the earliest such attempt is kept.
+    """
     path = f"{store_root}/{ROWS_DIR}"
     if not _exists(spark, path):
         return spark.createDataFrame([], LANDED_ROWS)
-    return spark.read.parquet(path).select(*LANDED_ROWS.fieldNames())
+    rows = spark.read.parquet(path)
+    attempt = F.struct(F.col("batch"), F.col("attempt"))
+    first = F.min(attempt).over(Window.partitionBy("call_id"))
+    return (
+        rows.withColumn("_first", first)
+        .filter(attempt == F.col("_first"))
+        .select(*LANDED_ROWS.fieldNames())
+    )

@@ -231,7 +231,8 @@ def test_month_old_row_later_in_its_hour_replaces_the_stored_one(spark, tmp_path
     M.write_store(M.winners(C.typed_raw(old)), store)
     actions = M.merge_into_store(spark, store, C.typed_raw(late), str(tmp_path / "plan")).collect()
     assert [(a.city, a.action) for a in actions] == [("Alba", "replace")]
-    after = M.read_store(spark, store).orderBy("datetime").collect()
+    after = M.current_winners(M.read_store(spark, store)).orderBy("datetime").collect()
     assert [(r.aqi, r.co) for r in after] == [(3, 9.0), (1, 1.0)]
+    assert M.read_store(spark, store).count() == 3  # the replaced row is kept, not deleted
     dates = sorted(p.name for p in (tmp_path / "winners").iterdir() if p.name.startswith("event_date="))
     assert dates == ["event_date=2024-01-05", "event_date=2024-02-05"]

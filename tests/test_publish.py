@@ -20,9 +20,11 @@ def test_export_files_hold_rows_in_order(spark, sf_small, tmp_path):
 
     from airstar.plans.warehouse import clean_rows
 
+    from pathlib import Path
+
     path = str(tmp_path / "export")
-    P.write_clean_csv(clean_rows(spark, sf_small), path)
-    parts = sorted(p for p in (tmp_path / "export").iterdir() if p.name.startswith("part-"))
+    version = P.write_clean_csv(clean_rows(spark, sf_small), path)
+    parts = sorted(p for p in Path(version).iterdir() if p.name.startswith("part-"))
     keys = []
     for part in parts:
         with part.open(encoding="utf-8", newline="") as f:
@@ -44,6 +46,9 @@ def test_published_tables_join_back(spark, request, which):
     assert {"dim_city", "dim_time", "fact_air_quality"} <= tables
     parts = spark.sql("SHOW PARTITIONS airstar_test.fact_air_quality").collect()
     assert len(parts) > 1
+    # Publishing again replaces the catalog entries with the new version.
+    again = P.publish_star_tables(spark, tables_dir, database="airstar_test")
+    assert again.count() == spark.table("airstar_test.fact_air_quality").count()
 
 
 def test_load_is_skipped_without_settings(spark, sf_small):
