@@ -21,8 +21,9 @@ DEFAULT_CUTOFF = datetime(2024, 3, 1, tzinfo=timezone.utc)
 def merge_late_rows(spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Build clean from rows landed before ``cutoff``, then upsert the rest; return the actions.
 
-    Only the event dates the late rows touch are rewritten. The merged store is left below a
-    fresh workspace folder.
+    Only the city-hours the late rows change get new rows (appended; nothing is rewritten), and
+    only the event dates they touch are read. The merged store is left below a fresh workspace
+    folder.
     """
     root = workspace(spark, "upsert")
     typed = typed_raw(tables.raw_readings(spark, tables_dir)).withColumn("city", strip_ws("city"))
