@@ -2,9 +2,9 @@
 
 No watermark is used: history replays deliver rows weeks late, and the clean rules let any row
 win its hour. Each micro-batch is merged into the winners store (``operators.merge``), which
-reads only the event dates the batch touches and appends only changed winners; a replayed batch
-adds nothing, so a restart
-from the checkpoint is safe. After each batch the star can be rebuilt from the clean view.
+reads only the event dates the batch touches and appends only changed winners; a replayed
+batch adds nothing, so a restart from the checkpoint is safe. After each batch the star can be
+rebuilt from the clean view.
 """
 
 from __future__ import annotations
