@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstar.plans import warehouse as W
 from tests.oracle import assert_same
@@ -47,3 +48,39 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_small, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert in_utc == elsewhere
+
+
+def _bag(df):
+    from collections import Counter
+
+    return Counter(map(tuple, df.collect()))
+
+
+def test_clean_ignores_repeats_order_and_partitioning(spark, odd_dir):
+    from airstar.operators.clean import clean_observations
+    from airstar.sources import tables
+
+    raw = tables.raw_readings(spark, odd_dir)
+    locations = tables.locations(spark, odd_dir)
+    once = _bag(clean_observations(raw, locations))
+    shaken = raw.unionByName(raw.sample(fraction=0.5, seed=3)).repartition(13)
+    assert _bag(clean_observations(shaken.orderBy(F.rand(5)), locations)) == once
+
+
+def test_star_joins_back_to_clean(spark, odd_dir):
+    from airstar.functions import hour_floor
+    from airstar.operators import star
+
+    clean = W.clean_rows(spark, odd_dir)
+    cities = star.dim_city(clean)
+    times = star.dim_time(clean)
+    fact = star.fact_air_quality(clean, cities, times)
+    joined = (
+        fact.join(cities, "city_id", "left").join(times, "time_id", "left")
+        .select("city", "country", "full_datetime", F.col("observed_at").alias("datetime"), "aqi")
+    )
+    expected = clean.select("city", "country", hour_floor("datetime").alias("full_datetime"),
+                            "datetime", "aqi")
+    assert _bag(joined) == _bag(expected)
+    ids = sorted(r.fact_id for r in fact.select("fact_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
