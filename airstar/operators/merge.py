@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from airstar.functions import utc_date
 from airstar.operators.clean import enrich, latest_per_hour, winner_order
 from airstar.schemas import CLEAN_COLUMNS, MEASURES
+from airstar.sources import versions
 
 # Columns of the winners store, partitioned by ``event_date``.
 WINNER_COLUMNS = ["city", "datetime", *MEASURES, "ingested_at", "hour_bucket"]
@@ -28,14 +29,37 @@ def winners(typed: DataFrame) -> DataFrame:
     return top.select(*WINNER_COLUMNS).withColumn(PARTITION, utc_date("hour_bucket"))
 
 
-def write_store(rows: DataFrame, path: str) -> None:
-    """Create the winners store at the fresh ``path``."""
+def _write_version(rows: DataFrame, root: str) -> None:
+    path = versions.new_version(root)
     rows.repartition(PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    versions.publish(rows.sparkSession, root, path)
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of the store: current winners and the ones they replaced."""
-    return spark.read.parquet(path)
+def write_store(rows: DataFrame, root: str) -> None:
+    """Create the winners store below ``root`` as its first version."""
+    _write_version(rows.select(*WINNER_COLUMNS, PARTITION), root)
+
+
+def _current_path(spark: SparkSession, root: str) -> str:
+    path = versions.current(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no winners store below {root}")
+    return path
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the store's current version: winners and the ones they replaced."""
+    return spark.read.parquet(_current_path(spark, root))
+
+
+def compact_store(spark: SparkSession, root: str) -> None:
+    """Write only the current winners as a new version and point the store at it.
+
+    Superseded rows stay in the old version (nothing is deleted). Run it between merges, not
+    alongside one: a merge appends to the version that is current when it starts.
+    """
+    _write_version(current_winners(read_store(spark, root)).withColumn(
+        PARTITION, utc_date("hour_bucket")), root)
 
 
 def current_winners(store: DataFrame) -> DataFrame:
@@ -87,13 +111,14 @@ def merge_plan(store: DataFrame, batch: DataFrame) -> DataFrame:
     return ranked.filter(F.col("_rank") == 1).select(*WINNER_COLUMNS, PARTITION, action.alias("action"))
 
 
-def merge_into_store(spark: SparkSession, store_path: str, batch: DataFrame, work_path: str) -> DataFrame:
+def merge_into_store(spark: SparkSession, store_root: str, batch: DataFrame, work_path: str) -> DataFrame:
     """Merge ``batch`` (typed rows, stripped city) into the store; return each touched group's action.
 
     The plan for the touched groups is written once to the fresh ``work_path``; then the new
     winners ('insert' and 'replace') are appended to the store. Nothing is rewritten or deleted.
     """
-    plan = merge_plan(read_store(spark, store_path), batch).filter(F.col("action").isNotNull())
+    store_path = _current_path(spark, store_root)
+    plan = merge_plan(spark.read.parquet(store_path), batch).filter(F.col("action").isNotNull())
     plan.write.mode("errorifexists").parquet(work_path)
     staged = spark.read.parquet(work_path)
     (

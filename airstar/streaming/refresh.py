@@ -9,36 +9,36 @@ rebuilt from the clean view.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airstar import schemas
 from airstar.functions import strip_ws
 from airstar.operators import merge as M
 from airstar.operators.clean import typed_raw
+from airstar.sources import versions
 
 STORE_DIR = "winners"
 WORK_DIR = "merge_plans"
 STAR_DIR = "star"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def refresh_batch(batch: DataFrame, batch_id: int, store_root: str, locations: DataFrame,
-                  rebuild_star: bool) -> None:
+                  rebuild_star: bool, compact_every: int | None = None) -> None:
     spark = batch.sparkSession
     typed = typed_raw(batch).withColumn("city", strip_ws("city")).persist()
     try:
         store = f"{store_root}/{STORE_DIR}"
-        if _exists(spark, store):
-            M.merge_into_store(spark, store, typed, f"{store_root}/{WORK_DIR}/batch={batch_id}")
+        if versions.current(spark, store) is not None:
+            work = f"{store_root}/{WORK_DIR}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+            M.merge_into_store(spark, store, typed, work)
         else:
             M.write_store(M.winners(typed), store)
     finally:
         typed.unpersist()
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        M.compact_store(spark, store)
     if rebuild_star:
         from airstar.plans.warehouse import build_star_tables
 
@@ -48,10 +48,12 @@ def refresh_batch(batch: DataFrame, batch_id: int, store_root: str, locations: D
 def start(
     spark: SparkSession, source_dir: str, locations: DataFrame, store_root: str, checkpoint: str,
     max_files_per_trigger: int | None = None, rebuild_star: bool = True,
+    compact_every: int | None = None,
 ):
     """Start refreshing from raw files arriving in ``source_dir``; returns the query.
 
     The trigger processes what is available, then stops; rerunning resumes from ``checkpoint``.
+    With ``compact_every``, the store is compacted after every that many batches.
     """
     reader = spark.readStream.schema(schemas.RAW_STORED)
     if max_files_per_trigger:
@@ -59,7 +61,8 @@ def start(
     return (
         reader.parquet(source_dir)
         .writeStream.foreachBatch(
-            lambda df, batch_id: refresh_batch(df, batch_id, store_root, locations, rebuild_star)
+            lambda df, batch_id: refresh_batch(
+                df, batch_id, store_root, locations, rebuild_star, compact_every)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

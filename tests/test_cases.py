@@ -234,5 +234,15 @@ def test_month_old_row_later_in_its_hour_replaces_the_stored_one(spark, tmp_path
     after = M.current_winners(M.read_store(spark, store)).orderBy("datetime").collect()
     assert [(r.aqi, r.co) for r in after] == [(3, 9.0), (1, 1.0)]
     assert M.read_store(spark, store).count() == 3  # the replaced row is kept, not deleted
-    dates = sorted(p.name for p in (tmp_path / "winners").iterdir() if p.name.startswith("event_date="))
+    from pathlib import Path
+
+    from airstar.sources import versions
+
+    first = Path(versions.current(spark, store))
+    dates = sorted(p.name for p in first.iterdir() if p.name.startswith("event_date="))
     assert dates == ["event_date=2024-01-05", "event_date=2024-02-05"]
+    M.compact_store(spark, store)
+    assert M.read_store(spark, store).count() == 2
+    assert Path(versions.current(spark, store)) != first and first.exists()
+    compacted = M.current_winners(M.read_store(spark, store)).orderBy("datetime").collect()
+    assert [(r.aqi, r.co) for r in compacted] == [(3, 9.0), (1, 1.0)]
