@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airstar.functions import hour_floor, parse_utc, strip_ws
 from airstar.schemas import CLEAN_COLUMNS, CONCENTRATIONS, MEASURES
-from airstar.session import sized_broadcast
+from airstar.session import BROADCAST_MAX_ROWS
 
 # After the reading time, the winner of a city-hour is decided by these, greatest first.
 DEFAULT_TIE_BREAK = ["ingested_at"] + MEASURES
@@ -55,8 +55,17 @@ def latest_per_hour(readings: DataFrame, tie_break: Sequence[str] = DEFAULT_TIE_
 
 
 def registry_lookup(locations: DataFrame) -> DataFrame:
-    """The registry as a broadcastable lookup of country and coordinates by exact city."""
-    return sized_broadcast(locations.select("city", "country", "lat", "lon"))
+    """The registry as a lookup of country and coordinates by exact city, broadcast when small.
+
+    A city listed twice would multiply every matching reading, so it is refused; the same
+    aggregation gives the size that decides the broadcast.
+    """
+    lookup = locations.select("city", "country", "lat", "lon")
+    n_rows, n_cities = lookup.agg(F.count(F.lit(1)), F.countDistinct("city")).first()
+    if n_rows != n_cities:
+        raise ValueError(f"the location registry lists a city more than once ({n_rows} rows, "
+                         f"{n_cities} cities)")
+    return F.broadcast(lookup) if n_rows <= BROADCAST_MAX_ROWS else lookup
 
 
 def enrich(latest: DataFrame, locations: DataFrame) -> DataFrame:

@@ -246,3 +246,11 @@ def test_month_old_row_later_in_its_hour_replaces_the_stored_one(spark, tmp_path
     assert Path(versions.current(spark, store)) != first and first.exists()
     compacted = M.current_winners(M.read_store(spark, store)).orderBy("datetime").collect()
     assert [(r.aqi, r.co) for r in compacted] == [(3, 9.0), (1, 1.0)]
+
+
+def test_registry_listing_a_city_twice_is_refused(spark):
+    raw = _raw(spark, [("Alba", "2024-01-05 23:05:00Z", 1.0, 1.0)])
+    twice = _registry(spark).unionByName(
+        spark.createDataFrame([("Alba", "Elsewhere", 0.0, 0.0)], schemas.LOCATIONS))
+    with pytest.raises(ValueError, match="more than once"):
+        C.clean_observations(raw, twice).collect()
