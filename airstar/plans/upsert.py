@@ -47,12 +47,12 @@ WITH t AS (
          ingested_at >= TIMESTAMP '{DEFAULT_CUTOFF.strftime('%Y-%m-%d %H:%M:%S')}' AS is_batch
   FROM ({RAW_TYPED_SQL})),
 touched AS (SELECT DISTINCT city, h FROM t WHERE is_batch),
-verdict AS (
+outcome AS (
   SELECT city, h, bool_or(NOT is_batch) AS had_stored,
          arg_max(is_batch, rk) AS winner_is_batch
   FROM (SELECT *, -row_number() OVER (PARTITION BY city, h ORDER BY {_ORDER}, is_batch ASC) AS rk FROM t)
   GROUP BY city, h)
 SELECT v.city, v.h AS hour_bucket,
        CASE WHEN NOT v.had_stored THEN 'insert' WHEN v.winner_is_batch THEN 'replace' ELSE 'keep' END AS action
-FROM verdict v JOIN touched g ON g.city = v.city AND g.h IS NOT DISTINCT FROM v.h
+FROM outcome v JOIN touched g ON g.city = v.city AND g.h IS NOT DISTINCT FROM v.h
 """

@@ -8,7 +8,7 @@ import pytest
 
 from airstar.plans import analytics as J
 from airstar.plans import checks as C
-from tests.oracle import assert_same, run_sql
+from tests.sqlcheck import assert_same, run_sql
 
 CASES = [
     ("daily_city_means", J.daily_city_means, J.DAILY_CITY_MEANS_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airstar.plans import diagnostics as D
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     ("raw_repeated_rows", D.raw_repeated_rows, D.RAW_REPEATED_ROWS_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airstar.plans import ingest as G
-from tests.oracle import assert_same, run_sql
+from tests.sqlcheck import assert_same, run_sql
 
 CASES = [
     ("fetch_outcomes", G.fetch_outcomes, G.FETCH_OUTCOMES_SQL),

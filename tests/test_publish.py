@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from airstar.plans import publish as P
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])

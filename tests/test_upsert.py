@@ -8,7 +8,7 @@ from airstar.operators import merge as M
 from airstar.plans import upsert as U
 from airstar.plans.warehouse import CLEAN_ROWS_SQL
 from airstar.sources import tables
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])

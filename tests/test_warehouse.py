@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstar.plans import warehouse as W
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     ("scan_raw", W.scan_raw, W.SCAN_RAW_SQL),
