@@ -63,3 +63,48 @@ def test_streaming_refresh_equals_a_batch_rebuild_across_a_restart(spark, tmp_pa
     got = Counter(map(tuple, refresh.clean_table(spark, store, registry).collect()))
     want = Counter(map(tuple, clean_observations(everything, registry).collect()))
     assert got == want
+
+
+def _calls(spark, specs):
+    """Recorded calls, made up for the test: (call_id, city, label, body)."""
+    return spark.createDataFrame(
+        [(cid, city, 1.0, 2.0, date(2024, 1, 5), label, None, None,
+          datetime(2024, 1, 5, 8, tzinfo=UTC), 200, None, body) for cid, city, label, body in specs],
+        schemas.RESPONSES,
+    )
+
+
+def test_streaming_landing_lands_a_call_recorded_twice_once(spark, tmp_path):
+    from airstar.streaming import landing
+
+    one = '{"list": [{"dt": 1704438000, "main": {"aqi": 2}}]}'
+    two = '{"list": [{"dt": 1704441600, "main": {"aqi": 3}}, {"dt": 1704445200}]}'
+    first = _calls(spark, [(1, "Alba", "07h", one), (2, "Brea", "07h", two)])
+    second = _calls(spark, [(1, "Alba", "07h", one), (3, "Cora", "07h", "{broken")])
+    manifest = spark.createDataFrame([], schemas.MANIFEST)
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    for i, wave in enumerate([first, second]):
+        wave.write.parquet(str(tmp_path / "source" / f"wave-{i}"))
+        landing.start(spark, str(tmp_path / "source" / "*"), manifest, store, checkpoint).awaitTermination()
+    rows = landing.landed_rows(spark, store).collect()
+    assert Counter((r.call_id, r.aqi) for r in rows) == Counter({(1, 2): 1, (2, 3): 1, (2, None): 1})
+
+
+def test_windowed_latest_reading_keeps_the_winner_of_each_closed_window(spark, tmp_path):
+    from airstar.streaming import latest
+
+    early = _rows(spark, [("Alba", "2024-01-05 07:10:00Z", 1.0, date(2024, 1, 5), 1),
+                          ("Alba", "2024-01-05 07:40:00Z", 2.0, date(2024, 1, 5), 1)])
+    later = _rows(spark, [("Alba", "2024-01-05 12:00:00Z", 3.0, date(2024, 1, 5), 2)])
+    too_late = _rows(spark, [("Alba", "2024-01-05 07:59:00Z", 4.0, date(2024, 1, 5), 3),
+                             ("Alba", "2024-01-05 15:00:00Z", 5.0, date(2024, 1, 5), 3)])
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    for i, wave in enumerate([early, later, too_late]):
+        wave.write.parquet(str(tmp_path / "source" / f"wave-{i}"))
+        latest.start(spark, str(tmp_path / "source" / "*"), sink, checkpoint,
+                     lateness="2 hours").awaitTermination()
+    windows = {(r.window_start, r.aqi) for r in spark.read.parquet(sink).collect()}
+    # 07:00 closed when the 12:00 reading moved the watermark past 09:00; the 07:59 row came
+    # after that and is ignored by design.
+    assert (datetime(2024, 1, 5, 7), 2) in windows
+    assert all(aqi != 4 for _, aqi in windows)
