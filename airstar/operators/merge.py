@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airstar.functions import utc_date
 from airstar.operators.clean import enrich, latest_per_hour, winner_order
@@ -21,6 +22,13 @@ from airstar.sources import versions
 # Columns of the winners store, partitioned by ``event_date``.
 WINNER_COLUMNS = ["city", "datetime", *MEASURES, "ingested_at", "hour_bucket"]
 PARTITION = "event_date"
+STORE_SCHEMA = T.StructType(
+    [T.StructField("city", T.StringType()), T.StructField("datetime", T.TimestampType()),
+     T.StructField("aqi", T.IntegerType())]
+    + [T.StructField(c, T.DoubleType()) for c in MEASURES if c != "aqi"]
+    + [T.StructField("ingested_at", T.TimestampType()),
+       T.StructField("hour_bucket", T.TimestampType()), T.StructField(PARTITION, T.DateType())]
+)
 
 
 def winners(typed: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def _current_path(spark: SparkSession, root: str) -> str:
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     """Every row of the store's current version: winners and the ones they replaced."""
-    return spark.read.parquet(_current_path(spark, root))
+    return spark.read.schema(STORE_SCHEMA).parquet(_current_path(spark, root))
 
 
 def compact_store(spark: SparkSession, root: str) -> None:
@@ -118,7 +126,8 @@ def merge_into_store(spark: SparkSession, store_root: str, batch: DataFrame, wor
     winners ('insert' and 'replace') are appended to the store. Nothing is rewritten or deleted.
     """
     store_path = _current_path(spark, store_root)
-    plan = merge_plan(spark.read.parquet(store_path), batch).filter(F.col("action").isNotNull())
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store_path)
+    plan = merge_plan(stored, batch).filter(F.col("action").isNotNull())
     plan.write.mode("errorifexists").parquet(work_path)
     staged = spark.read.parquet(work_path)
     (

@@ -27,6 +27,8 @@ STAR_DIR = "star"
 def refresh_batch(batch: DataFrame, batch_id: int, store_root: str, locations: DataFrame,
                   rebuild_star: bool, compact_every: int | None = None) -> None:
     spark = batch.sparkSession
+    if batch.isEmpty():
+        return
     typed = typed_raw(batch).withColumn("city", strip_ws("city")).persist()
     try:
         store = f"{store_root}/{STORE_DIR}"
