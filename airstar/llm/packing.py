@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstar.llm.staging import stage
-from airstar.llm.tokens import SubwordEncoder
+from airstar.llm.tokens import encoder
 from airstar.llm.words import slices
 
 #: Open windows per task; tasks whose last open windows are joined.
@@ -127,12 +127,12 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = SubwordEncoder(tokenizer_path), Packer(size, open_windows)
+        subwords, packer = encoder(tokenizer_path), Packer(size, open_windows)
         task = TaskContext.get().partitionId()
         next_id = task << 36
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, counts = encoder.encode(part["text"])
+                ids, counts = subwords.encode(part["text"])
                 ends = np.cumsum(counts)
                 for doc_id, start, stop in zip(part["id"].to_pylist(), ends - counts, ends, strict=True):
                     tokens = np.append(ids[start:stop], np.uint32(end_id))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Words whose ids an encoder remembers from batch to batch.
+REMEMBERED = 300_000
 #: White space in a row, where cutting a text at each space could change its ids.
 _WIDE_SPACE = r"[\s\x0b\x{85}\p{Z}]{2}"
 
@@ -33,13 +36,28 @@ class SubwordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, int] = {}
+        self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
-    def encode_distinct(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and how many each text has."""
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
+    def encode_distinct(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each text has. The first words met are remembered."""
+        at = np.fromiter((self.known.get(t, -1) for t in texts), np.int64, len(texts))
+        new = np.flatnonzero(at < 0)
+        fresh = [texts[i] for i in new]
+        ids, counts = self._encode(fresh)
+        at[new] = len(self.counts) + np.arange(len(new))
+        ids, counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+        if room := max(0, min(len(fresh), REMEMBERED - len(self.known))):
+            self.known.update(zip(fresh[:room], range(len(self.counts), len(self.counts) + room), strict=True))
+            self.counts = counts[: len(self.known)].copy()
+            self.ids = ids[: self.counts.sum()].copy()
+        return ragged(ids, (np.cumsum(counts) - counts)[at], counts[at]), counts[at]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has; a null text has none."""
         texts = pc.fill_null(texts, "")
@@ -57,8 +75,14 @@ class SubwordEncoder:
         at = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
         if not len(at):
             return out, lengths
-        more, more_lengths = self.encode_distinct(texts.take(pa.array(at)).to_pylist())
+        more, more_lengths = self._encode(texts.take(pa.array(at)).to_pylist())
         start = np.cumsum(lengths) - lengths
         start[at] = len(out) + np.cumsum(more_lengths) - more_lengths
         lengths[at] = more_lengths
         return ragged(np.concatenate([out, more]), start, lengths), lengths
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> SubwordEncoder:
+    """One encoder per vocabulary and Python process, so that later tasks know its words."""
+    return SubwordEncoder(path)
