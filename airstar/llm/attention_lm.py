@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstar.llm.staging import stage
-from airstar.llm.tokens import SubwordEncoder, ragged
+from airstar.llm.tokens import SubwordEncoder, encoder, ragged
 from airstar.llm.words import Words, slices, words
 
 #: Texts in the sample that the weights are fitted to, and characters taken of each.
@@ -161,9 +161,9 @@ def fit(place: np.ndarray, frequency: np.ndarray, epochs: int = 4, seed: int = 5
     return w
 
 
-def _text_ids(found: Words, encoder: SubwordEncoder, end: int) -> tuple[np.ndarray, np.ndarray]:
+def _text_ids(found: Words, subwords: SubwordEncoder, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of every row, each between a start and an end id, and their number per row."""
-    ids, counts = encoder.encode_distinct([f" {w}" for w in found.distinct.to_pylist()])
+    ids, counts = subwords.encode_distinct([f" {w}" for w in found.distinct.to_pylist()])
     inner = ragged(ids, (np.cumsum(counts) - counts)[found.index], counts[found.index])
     own = np.bincount(found.row, counts[found.index], found.rows).astype(np.int64)
     out = np.full(len(inner) + 2 * found.rows, end, np.int64)
@@ -217,16 +217,16 @@ def train(texts: DataFrame, counts: DataFrame, tokenizer_path: str) -> Attention
     """Fit a model to a sample of ``texts``; ``counts`` holds the words of all of them."""
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer_path)
-        total = np.zeros(encoder.tokenizer.get_vocab_size(), np.int64)
+        subwords = encoder(tokenizer_path)
+        total = np.zeros(subwords.tokenizer.get_vocab_size(), np.int64)
         for batch in batches:
-            ids, lengths = encoder.encode_distinct([f" {w}" for w in batch["word"].to_pylist()])
+            ids, lengths = subwords.encode_distinct([f" {w}" for w in batch["word"].to_pylist()])
             np.add.at(total, ids, np.repeat(batch["n"].to_numpy(), lengths))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["id", "n"])
 
-    encoder = SubwordEncoder(tokenizer_path)
-    size = encoder.tokenizer.get_vocab_size()
+    subwords = encoder(tokenizer_path)
+    size = subwords.tokenizer.get_vocab_size()
     corpus = np.zeros(size + 2, np.int64)
     of_ids = counts.where(F.col("word") != END).mapInArrow(count_ids, "id long, n long")
     for row in of_ids.groupBy("id").agg(F.sum("n").alias("n")).collect():  # at most one per id of the vocabulary
@@ -250,7 +250,7 @@ def train(texts: DataFrame, counts: DataFrame, tokenizer_path: str) -> Attention
         .limit(SAMPLE_TEXTS)
         .collect()
     )
-    ids, _ = _text_ids(words(_lower(pa.array([r.text for r in sample], pa.string()))), encoder, size)
+    ids, _ = _text_ids(words(_lower(pa.array([r.text for r in sample], pa.string()))), subwords, size)
     return AttentionModel(fit(place[ids], frequency), place, rare_log, size)
 
 
@@ -279,7 +279,7 @@ def score_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (names, numbers), model = shared.value
         frequent, number = pa.array(names, pa.string()), np.array([*numbers, 0], np.int64)
-        encoder = SubwordEncoder(tokenizer_path)
+        subwords = encoder(tokenizer_path)
         end = number[names.index(END)] if END in names else 0
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
@@ -291,7 +291,7 @@ def score_texts(
                 key, repeats = np.unique(found.row[rare] * len(found.distinct) + found.index[rare], return_counts=True)
                 size = max(1, len(found.distinct))
                 offsets = np.searchsorted(key // size, np.arange(found.rows + 1)).astype(np.int32)
-                ids, lengths = _text_ids(found, encoder, model.end)
+                ids, lengths = _text_ids(found, subwords, model.end)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["id"],
@@ -314,12 +314,12 @@ def score_texts(
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "repeats")).alias("x")).select("row", "x.rare", "x.repeats")
     others = counts.where(F.col("n") * FREQUENT < tokens)
     more = (
-        rare.join(others, rare.rare == others.word)
+        rare.join(others.hint("merge"), rare.rare == others.word)
         .groupBy("row")
         .agg(F.sum("repeats").alias("more_known"), F.sum(F.col("repeats") * F.log10(F.col("n") + 1)).alias("more_logs"))
     )
     space = F.log10(F.lit(float(tokens + distinct + 1)))
-    return scored.drop("rare", "repeats").join(more, "row", "left").select(
+    return scored.drop("rare", "repeats").join(more.hint("merge"), "row", "left").select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",

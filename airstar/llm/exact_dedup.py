@@ -175,7 +175,7 @@ def exact_duplicates(
         left = done.where(F.col("size").isNull()).select("lead", "sha", "least", "n", "content")
         parts *= 2
     groups = reduce(DataFrame.union, merged) if merged else folded.selectExpr("lead", "id AS keep", "n AS size")
-    return folded.select("id", "lead", "sha").join(groups, "lead").select(
+    return folded.select("id", "lead", "sha").join(groups.hint("merge"), "lead").select(
         F.col("id").alias(id_col),
         F.col("keep").alias("keep_id"),
         F.col("size").alias("group_size"),

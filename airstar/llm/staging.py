@@ -11,7 +11,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     What follows starts from the stored rows: nothing before them runs twice, and a lost executor
-    costs no recomputation. Each call takes a new folder.
+    costs no recomputation. Each call takes a new folder. These files compress so well that Spark
+    may take a large table for a small one and broadcast it; joins with one that grows with the
+    documents ask for a merge join.
     """
     spark = df.sparkSession
     path = workspace(spark, name)
