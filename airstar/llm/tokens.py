@@ -36,6 +36,10 @@ class SubwordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self.joinable = self.spaced[self._encode([" a b"])[0]].tolist() == [True, True]
         self.known: dict[str, int] = {}
         self.ids, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
@@ -44,12 +48,18 @@ class SubwordEncoder:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(counts.sum())), counts
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that begin with their only space, many in one text: a word's first
+        id, and no other, stands for characters that begin with a space."""
+        ids, _ = self._encode(["".join(words[k : k + 256]) for k in range(0, len(words), 256)])
+        return ids, np.diff(np.flatnonzero(self.spaced[ids]), append=len(ids))
+
     def encode_distinct(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and how many each text has. The first words met are remembered."""
+        """All ids in a row, and how many each word has. The first words met are remembered."""
         at = np.fromiter((self.known.get(t, -1) for t in texts), np.int64, len(texts))
         new = np.flatnonzero(at < 0)
         fresh = [texts[i] for i in new]
-        ids, counts = self._encode(fresh)
+        ids, counts = (self._encode_words if self.joinable else self._encode)(fresh)
         at[new] = len(self.counts) + np.arange(len(new))
         ids, counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
         if room := max(0, min(len(fresh), REMEMBERED - len(self.known))):
@@ -69,9 +79,15 @@ class SubwordEncoder:
         code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * 2 + first
         distinct, index = np.unique(code, return_inverse=True)
         words = coded.dictionary.to_pylist()
-        ids, counts = self.encode_distinct([words[c >> 1] if c & 1 else f" {words[c >> 1]}" for c in distinct])
-        out = ragged(ids, (np.cumsum(counts) - counts)[index], counts[index])
-        lengths = np.bincount(row, counts[index], len(texts)).astype(np.int64)
+        opening = distinct & 1 == 1  # words that begin a text have no space before them
+        ids, counts = self.encode_distinct([f" {words[c >> 1]}" for c in distinct[~opening]])
+        more, more_counts = self._encode([words[c >> 1] for c in distinct[opening]])
+        size = np.zeros(len(distinct), np.int64)
+        size[~opening], size[opening] = counts, more_counts
+        start = np.zeros(len(distinct), np.int64)
+        start[~opening], start[opening] = np.cumsum(counts) - counts, len(ids) + np.cumsum(more_counts) - more_counts
+        out = ragged(np.concatenate([ids, more]), start[index], size[index])
+        lengths = np.bincount(row, size[index], len(texts)).astype(np.int64)
         at = np.flatnonzero(wide.to_numpy(zero_copy_only=False))
         if not len(at):
             return out, lengths
