@@ -31,8 +31,8 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 1_500, 2_000
 FREQUENT = 200_000
 #: Positions that attention spans, and how many of a window's last positions it scores. Windows
 #: overlap by the difference, so all but a text's first tokens have at least that much context.
-CONTEXT, STRIDE = 24, 18
-CLASS, CLASSES, WIDTH = 64, 64, 32
+CONTEXT, STRIDE = 24, 20
+CLASS, CLASSES, WIDTH = 64, 64, 16
 END = ""  # no word is empty
 
 
@@ -244,12 +244,11 @@ def train(texts: DataFrame, counts: DataFrame, tokenizer_path: str) -> Attention
     rare_log[: size + 1][rare] = np.log((corpus[: size + 1][rare] + 1) / (corpus[: size + 1][rare] + 1).sum())
     frequency = np.bincount(place[:-1], corpus[:-1], places)
 
-    sample = (
-        texts.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-        .orderBy(F.xxhash64("text"), "text")
-        .limit(SAMPLE_TEXTS)
-        .collect()
-    )
+    # the sample's bound is found first, so that only its own texts go to the driver
+    hashed = texts.where(F.col("text").isNotNull()).withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_TEXTS).agg(F.max("hash")).first()[0]
+    chosen = hashed.where(F.col("hash") <= F.lit(last).cast("long"))
+    sample = chosen.groupBy("hash").agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text")).orderBy("hash").collect()
     ids, _ = _text_ids(words(_lower(pa.array([r.text for r in sample], pa.string()))), subwords, size)
     return AttentionModel(fit(place[ids], frequency), place, rare_log, size)
 
