@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted reading-time text: date, a space or 'T', time in whole seconds, then 'Z', an offset
 # '+HH:MM' / '-HH:MM', or nothing (meaning UTC).
-READING_TIME_FORM = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+READING_TIME_FORM = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?\z"
 
 # Day names of the time dimension, Monday first (day_of_week 0 to 6).
 DAY_NAMES = ["Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi", "Dimanche"]

@@ -13,7 +13,7 @@ from airstar.functions import epoch_seconds, hour_floor, parse_utc, strip_ws, ut
 from airstar.operators.quality import MEASURE_PRECISION, MEASURE_SCALE, numeric_violation
 from airstar.schemas import CONCENTRATIONS, MEASURES, RAW_STORED
 
-_LIVE_LABEL = r"^\d{2}h$"
+_LIVE_LABEL = r"^\d{2}h\z"
 
 
 def _micros(ts: Column | str) -> Column:

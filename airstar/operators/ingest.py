@@ -45,7 +45,7 @@ def classify(calls: DataFrame) -> DataFrame:
     checked = decoded.withColumn("_problem", problem)
     status_200 = F.col("http_status") == 200
     ok = F.coalesce(status_200, F.lit(False)) & F.col("body").isNotNull() & F.col("_problem").isNull()
-    stored_error = payload.scrub_secrets(F.col("error"))
+    stored_error = payload.scrub_secrets(F.when(F.trim("error") != "", F.col("error")))
     error = (
         F.when(ok, F.lit(None).cast("string"))
         .when(F.col("http_status").isNull(),

@@ -15,11 +15,12 @@ from airstar.plans.warehouse import CLEAN_ROWS_SQL, STAR_CTES_SQL, build_clean,
 from airstar.schemas import CLEAN, CLEAN_COLUMNS
 from airstar.session import workspace
 from airstar.sources import jdbc, versions
+from airstar.sources.raw_csv import CSV_NULL
 
 log = logging.getLogger("airstar")
 
 # Instants in CSV text carry their offset, so reading them back never depends on a time zone.
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
 
 def write_clean_csv(clean: DataFrame, root: str, single_file: bool = False) -> str:
@@ -41,6 +42,8 @@ def write_clean_csv(clean: DataFrame, root: str, single_file: bool = False) -> s
         ordered.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_TIME_FORMAT)
         .csv(path)
     )
@@ -59,6 +62,8 @@ def read_clean_csv(spark: SparkSession, root: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .option("timestampFormat", CSV_TIME_FORMAT)
         .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("nullValue", CSV_NULL)
         .csv(path)
     )
 

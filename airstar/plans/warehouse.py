@@ -69,8 +69,8 @@ def build_clean(spark: SparkSession, tables_dir: str, clean_path: str) -> DataFr
     if report.unknown:
         log.warning("cities without a country: %s", report.unknown)
     log.info(
-        "clean: %d rows, %d cities, from %s to %s",
-        report.n_rows, len(report.cities), report.first_datetime, report.last_datetime,
+        "clean: %d rows, from %s to %s, cities %s",
+        report.n_rows, report.first_datetime, report.last_datetime, report.cities,
     )
     return written
 

@@ -28,14 +28,24 @@ def new_version(root: str) -> str:
 
 
 def publish(spark: SparkSession, root: str, version_path: str) -> None:
-    """Point ``root`` at ``version_path`` (a folder directly below it)."""
+    """Point ``root`` at ``version_path`` (a folder directly below it).
+
+    The pointer is written beside the old one and renamed over it, so readers always find one.
+    """
     name = version_path.rstrip("/").rsplit("/", 1)[-1]
-    fs, hpath = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
-    out = fs.create(hpath, True)
+    pointer = f"{root.rstrip('/')}/{POINTER}"
+    fs, hpath = _fs(spark, f"{pointer}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray((name + "\n").encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    overwrite = sc._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(hpath), fs.makeQualified(hadoop.Path(pointer)), overwrite)
 
 
 def current(spark: SparkSession, root: str) -> str | None:
