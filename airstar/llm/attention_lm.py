@@ -32,7 +32,7 @@ FREQUENT = 200_000
 #: Positions that attention spans, and how many of a window's last positions it scores. Windows
 #: overlap by the difference, so all but a text's first tokens have at least that much context.
 CONTEXT, STRIDE = 24, 20
-CLASS, CLASSES, WIDTH = 64, 64, 16
+CLASS, CLASSES, WIDTH = 64, 32, 16
 END = ""  # no word is empty
 
 
@@ -86,29 +86,41 @@ def _attend(w: dict[str, np.ndarray], ids: np.ndarray) -> dict[str, np.ndarray]:
     return {"x": x, "q": q, "k": k, "v": v, "attention": attention, "h": h, "inner": inner, "out": h + inner @ w["outer"]}
 
 
+def _log_shares(logits: np.ndarray, at: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log of the softmax at one place of each row."""
+    logits -= logits.max(axis=1, keepdims=True)
+    chosen = logits[at]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
 def _predict(w: dict[str, np.ndarray], z: np.ndarray, target: np.ndarray, grads: dict[str, np.ndarray] | None = None):
     """Natural log probability of each target place; with ``grads``, also the gradient in ``z``."""
     group, member = target // CLASS, target % CLASS
-    each = np.arange(len(z))
-    share = _softmax(z @ w["classes"] + w["class_bias"])
-    logs = np.log(share[each, group] + 1e-30)
+
+    def step(z: np.ndarray, at: np.ndarray, weight: np.ndarray, bias: np.ndarray):
+        place, logits = (np.arange(len(z)), at), z @ weight + bias
+        logs = _log_shares(logits, place)
+        if grads is None:
+            return logs, None
+        logits /= logits.sum(axis=1, keepdims=True)
+        logits[place] -= 1
+        return logs, logits
+
+    logs, error = step(z, group, w["classes"], w["class_bias"])
     if grads is not None:
-        share[each, group] -= 1
-        grads["classes"], grads["class_bias"] = z.T @ share, share.sum(axis=0)
-        back = share @ w["classes"].T
+        grads["classes"], grads["class_bias"] = z.T @ error, error.sum(axis=0)
+        back = error @ w["classes"].T
     order = np.argsort(group, kind="stable")
     bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
     for c in range(CLASSES):
         own = order[bounds[c] : bounds[c + 1]]
         if not len(own):
             continue
-        share = _softmax(z[own] @ w["members"][c] + w["member_bias"][c])
-        at = (np.arange(len(own)), member[own])
-        logs[own] += np.log(share[at] + 1e-30)
+        more, error = step(z[own], member[own], w["members"][c], w["member_bias"][c])
+        logs[own] += more
         if grads is not None:
-            share[at] -= 1
-            grads["members"][c], grads["member_bias"][c] = z[own].T @ share, share.sum(axis=0)
-            back[own] += share @ w["members"][c].T
+            grads["members"][c], grads["member_bias"][c] = z[own].T @ error, error.sum(axis=0)
+            back[own] += error @ w["members"][c].T
     return (logs, back) if grads is not None else logs
 
 

@@ -25,9 +25,9 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
-def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
-    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+def tokenizer_path() -> str:
+    """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def _fold(doc_id: str, parts: int) -> Column:
@@ -89,7 +89,7 @@ def scan_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of them."""
-    return score_texts(documents(spark, tables_dir), _fold("doc_id", 7) == 2, tokenizer_path("word_bpe_49k.json"))
+    return score_texts(documents(spark, tables_dir), _fold("doc_id", 7) == 2, tokenizer_path())
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
