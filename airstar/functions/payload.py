@@ -18,9 +18,20 @@ SECRET_PARAMS = ["key", "appid", "api_key", "apikey", "token"]
 _SECRET_VALUE = r"(?i)([?&](?:" + "|".join(SECRET_PARAMS) + r")=)[^&\s]*"
 
 
-def decode(body: Column | str) -> Column:
-    """The body as a VARIANT, null for null or invalid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+def framed(body: Column) -> Column:
+    """The body parsed as the first item of an array that ends with the body's hash.
+
+    The parser stops after one JSON value and ignores what follows. In the array, text after the
+    body's own value breaks the syntax or moves the hash from its place.
+    """
+    mark = F.xxhash64(body).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")))
+
+
+def decode(frame: Column, body: Column) -> Column:
+    """The body as a VARIANT from its ``framed`` form; null for null or invalid JSON."""
+    whole = F.try_variant_get(frame, "$[1]", "bigint") == F.xxhash64(body)
+    return F.when(whole, F.try_variant_get(frame, "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:

@@ -16,6 +16,8 @@ from airstar.schemas import CONCENTRATIONS
 from airstar.session import sized_broadcast
 
 _SECONDS_PER_HOUR = 3600
+# Number of equally likely draws when sampling rows.
+_DRAWS = 2**40
 
 
 def _timed(clean: DataFrame) -> DataFrame:
@@ -296,22 +298,25 @@ def approx_distinct_city_hours(typed_raw: DataFrame, locations: DataFrame) -> Da
 
 
 def sample_readings(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Each stored row, copies included, kept independently with probability ``fraction``."""
+    """Each stored row, copies included, kept independently with probability ``fraction``.
+
+    ``raw`` is read from Parquet files. A row's draw is the hash of the seed and its place in its
+    file, so it doesn't depend on how the files are split over tasks.
+    """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie between 0 and 1")
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    return raw.filter(F.pmod(place, F.lit(_DRAWS)) < F.lit(round(fraction * _DRAWS)))
 
 
 def daily_worst_city(daily: DataFrame) -> DataFrame:
     """Per UTC date, the city with the highest daily mean pm2_5 (equal means: first city name)."""
     valued = daily.filter(F.col("pm2_5_mean").isNotNull())
-    order = Window.partitionBy("date").orderBy(F.col("pm2_5_mean").desc(), F.col("city").asc())
-    ranked = valued.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1)
-    n_cities = F.count(F.lit(1)).over(Window.partitionBy("date"))
-    return (
-        valued.select("date", n_cities.alias("n_cities")).distinct()
-        .join(ranked.select("date", "city", "country", "pm2_5_mean", "n_hours"), "date")
-        .select("date", "city", "country", "pm2_5_mean", "n_hours", "n_cities")
+    day = Window.partitionBy("date")
+    rank = F.row_number().over(day.orderBy(F.col("pm2_5_mean").desc(), F.col("city").asc()))
+    ranked = valued.select("*", rank.alias("_rank"), F.count(F.lit(1)).over(day).alias("n_cities"))
+    return ranked.filter(F.col("_rank") == 1).select(
+        "date", "city", "country", "pm2_5_mean", "n_hours", "n_cities"
     )
 
 

@@ -41,15 +41,16 @@ def winner_order(tie_break: Sequence[str] = DEFAULT_TIE_BREAK) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in ["datetime", *tie_break]]
 
 
-def latest_per_hour(readings: DataFrame, tie_break: Sequence[str] = DEFAULT_TIE_BREAK) -> DataFrame:
+def latest_per_hour(readings: DataFrame, tie_break: Sequence[str] = DEFAULT_TIE_BREAK,
+                    within: Sequence[str] = ()) -> DataFrame:
     """Keep the whole winning row of every (city, UTC hour); null times form one group.
 
     ``readings`` holds typed rows with a stripped ``city``. Nothing is filled in from other
-    rows. Adds ``hour_bucket``.
+    rows. Adds ``hour_bucket``. With ``within``, each value of those columns has its own winner.
     """
     bucketed = readings.withColumn("hour_bucket", hour_floor("datetime"))
     rank = F.row_number().over(
-        Window.partitionBy("city", "hour_bucket").orderBy(*winner_order(tie_break))
+        Window.partitionBy("city", "hour_bucket", *within).orderBy(*winner_order(tie_break))
     )
     return bucketed.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
 

@@ -32,12 +32,15 @@ def classify(calls: DataFrame) -> DataFrame:
     """Add ``status`` ('ok'/'error'), ``n_rows``, ``error``, ``is_history`` and ``_entries``.
 
     ``_entries`` holds the decoded list entries of ok calls, for flattening without a second
-    parse. Stored error text has secret URL parameters scrubbed.
+    parse. Stored error text has secret URL parameters scrubbed. A key repeated within an object
+    is no fault: its last value counts.
     """
+    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Decode once and extract the list once; later columns refer to these instead of walking
     # a large body again.
     decoded = (
-        calls.withColumn("_v", payload.decode("body"))
+        calls.withColumn("_frame", payload.framed(F.col("body")))
+        .withColumn("_v", payload.decode(F.col("_frame"), F.col("body")))
         .withColumn("_list", payload.list_field(F.col("_v")))
         .withColumn("_ents", payload.list_entries(F.col("_list")))
     )
@@ -64,7 +67,7 @@ def classify(calls: DataFrame) -> DataFrame:
         error.alias("error_text"),
         F.col("start_ts").isNotNull().alias("is_history"),
         F.when(ok, ents).alias("_entries"),
-    ).drop("_v", "_list", "_ents", "_problem")
+    ).drop("_frame", "_v", "_list", "_ents", "_problem")
 
 
 def fetch_outcomes(calls: DataFrame) -> DataFrame:
@@ -187,13 +190,13 @@ def backfill_plan(ranges: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def latest_response(calls: DataFrame, history: bool) -> DataFrame:
-    """Per (run_date, label, city), the latest recorded call of one kind, classified.
+def latest_response(calls: DataFrame, history: bool, key: list[str] = KEY) -> DataFrame:
+    """Per ``key``, the latest recorded call of one kind, classified.
 
     The latest ``fetched_at`` wins, then the greatest ``call_id``.
     """
     kind = F.col("start_ts").isNotNull() if history else F.col("start_ts").isNull()
-    w = Window.partitionBy(*KEY).orderBy(F.col("fetched_at").desc(), F.col("call_id").desc())
+    w = Window.partitionBy(*key).orderBy(F.col("fetched_at").desc(), F.col("call_id").desc())
     latest = (
         distinct_calls(calls).filter(kind)
         .withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
@@ -202,24 +205,24 @@ def latest_response(calls: DataFrame, history: bool) -> DataFrame:
 
 
 def resolve_items(items: DataFrame, manifest: DataFrame, calls: DataFrame, history: bool,
-                  skip: Column | None = None) -> DataFrame:
+                  skip: Column | None = None, exact_range: bool = False) -> DataFrame:
     """Status of each work item: 'skipped' when landed (and skipping applies), else the status
     of its latest response, or 'error' when there is none. Keeps the response columns of
     items that are not skipped, for landing.
+
+    A response belongs to an item with its landing key; with ``exact_range``, its time bounds
+    must be the item's too. Only responses of items to be resolved are shuffled and decoded.
     """
+    key = KEY + ["start_ts", "end_ts"] if exact_range else KEY
     marked = mark_landed(items, manifest)
     skipping = F.col("landed") if skip is None else (F.col("landed") & skip)
-    responses = latest_response(calls, history).select(
-        *[F.col(c).alias(f"_r_{c}") for c in ["run_date", "label", "city"]],
+    wanted = sized_broadcast(marked.filter(~skipping).select(*key).distinct())
+    responses = latest_response(calls.join(wanted, key, "left_semi"), history, key).select(
+        *[F.col(c).alias(f"_r_{c}") for c in key],
         "call_id", F.col("lat").alias("_r_lat"), F.col("lon").alias("_r_lon"), "fetched_at",
         "status", "n_rows", "error_text", "_entries",
     )
-    cond = (
-        (F.col("run_date") == F.col("_r_run_date"))
-        & (F.col("label") == F.col("_r_label"))
-        & (F.col("city") == F.col("_r_city"))
-    )
-    joined = marked.join(responses, cond, "left")
+    joined = marked.join(responses, [F.col(c) == F.col(f"_r_{c}") for c in key], "left")
     status = (
         F.when(skipping, F.lit("skipped"))
         .when(F.col("call_id").isNull(), F.lit("error"))
@@ -263,6 +266,29 @@ def manifest_entries(ok_calls: DataFrame, rows: DataFrame, landed_at: datetime)
     )
 
 
+def first_landings(classified: DataFrame) -> DataFrame:
+    """What becomes of each item when its calls come up in order until one lands it.
+
+    ``classified`` holds distinct calls of items not landed before. Calls come up by
+    ``fetched_at``, then ``call_id``; those after the first ok one are not made. Per item
+    (city in lower case): ``status``, ``n_calls`` made, and the landing call with its entries.
+    """
+    turn = F.struct("fetched_at", "call_id", "n_rows")
+    calls = classified.select(
+        "run_date", F.lower("city").alias("city"), "label", turn.alias("turn"),
+        (F.col("status") == "ok").alias("ok"),
+    )
+    landing = calls.filter("ok").groupBy(*KEY).agg(F.min("turn").alias("landing"))
+    made = F.col("landing").isNull() | (F.col("turn") <= F.col("landing"))
+    return calls.join(landing, KEY, "left").groupBy(*KEY).agg(
+        F.count_if(made).alias("n_calls"), F.max("landing").alias("landing")
+    ).select(
+        *KEY, F.when(F.col("landing").isNull(), "error").otherwise("ok").alias("status"), "n_calls",
+        F.col("landing.call_id").alias("call_id"),
+        F.coalesce("landing.n_rows", F.lit(0)).cast("long").alias("n_rows"),
+    )
+
+
 def call_errors_by_city(calls: DataFrame) -> DataFrame:
     """Per city as stored: how its distinct calls ended."""
     c = classify(distinct_calls(calls))

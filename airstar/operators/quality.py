@@ -54,6 +54,18 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_refusals(clean: DataFrame) -> DataFrame:
+    """Add ``refused_by``: the declared rules that a clean row breaks, empty when it can be loaded."""
+    rules = {f"{c}_missing": F.col(c).isNull() for c in ["country", "lat", "lon", "datetime"]}
+    rules |= {f"{c}_type": text_violation(F.col(c)) for c in ["city", "country"]}
+    rules |= {f"{c}_type": numeric_violation(F.col(c), COORD_PRECISION, COORD_SCALE) for c in ["lat", "lon"]}
+    rules["aqi_type"] = smallint_violation(F.col("aqi"))
+    rules |= {f"{c}_type": numeric_violation(F.col(c), MEASURE_PRECISION, MEASURE_SCALE)
+              for c in CONCENTRATIONS}
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
+    return clean.withColumn("refused_by", broken)
+
+
 def conform_types(cities: DataFrame, fact: DataFrame) -> DataFrame:
     """Values that do not fit the declared column types (nulls are not type violations)."""
     city_checks = {

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstar.functions import strip_ws
 from airstar.operators import analytics as A
+from airstar.operators import coverage
 from airstar.operators.clean import typed_raw
 from airstar.plans.warehouse import (
     CLEAN_ROWS_SQL,
@@ -86,6 +87,13 @@ def threshold_exceedances(
     return A.threshold_exceedances(clean_rows(spark, tables_dir), threshold)
 
 
+def pollution_episodes(
+    spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_PM25_THRESHOLD
+) -> DataFrame:
+    """Each city's spells of bad air: consecutive hours above the fine-particle threshold."""
+    return coverage.pollution_episodes(clean_rows(spark, tables_dir), threshold)
+
+
 def city_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.city_latest_reading(clean_rows(spark, tables_dir))
 
@@ -244,6 +252,17 @@ SELECT city, CAST(year(datetime) AS INTEGER) AS year, CAST(month(datetime) AS IN
 FROM clean WHERE datetime IS NOT NULL AND pm2_5 IS NOT NULL GROUP BY 1, 2, 3
 """
 
+POLLUTION_EPISODES_SQL = f"""{_CLEAN},
+bad AS (SELECT city, country, pm2_5, date_trunc('hour', datetime) AS h
+        FROM clean WHERE datetime IS NOT NULL AND pm2_5 > {DEFAULT_PM25_THRESHOLD}),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY city ORDER BY h) AS run
+         FROM (SELECT *, CAST(lag(h) OVER (PARTITION BY city ORDER BY h) IS DISTINCT FROM h - INTERVAL 1 HOUR
+                              AS INTEGER) AS starts FROM bad))
+SELECT city, any_value(country) AS country, min(h) AS start_hour, max(h) AS end_hour,
+       count(*) AS n_hours, avg(pm2_5) AS pm2_5_mean, max(pm2_5) AS pm2_5_max
+FROM runs GROUP BY city, run
+"""
+
 CITY_LATEST_READING_SQL = f"""{_CLEAN}
 SELECT city, country, datetime, aqi, pm2_5, pm10, no2, o3
 FROM clean WHERE datetime IS NOT NULL

@@ -1,8 +1,9 @@
 """Collection jobs: plan, skip, classify and land recorded API responses.
 
 Recorded calls (``aq_responses``) stand for the provider's answers; the live poller and the
-history loader become joins over them. Landing writes below a fresh store folder: responses
-are staged once, raw rows appended by run date, manifest entries last.
+history loader become joins over them. Landing writes below a store folder: responses are
+classified and staged once, raw rows appended by run date, manifest entries last. Jobs given the
+same ``store_root`` again skip what it already holds; without one they start a fresh store.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from airstar.functions import strip_ws
 from airstar.operators import clean as clean_ops
+from airstar.operators import coverage as C
 from airstar.operators import ingest as I
-from airstar.schemas import LANDED_ROWS
+from airstar.schemas import CLEAN_COLUMNS, LANDED_ROWS, MEASURES
 from airstar.session import workspace
 from airstar.sources import api, landing, tables
 from airstar.sources import warehouse as store
@@ -92,13 +94,14 @@ def land_pending(
 ) -> DataFrame:
     """Land every distinct call whose landing key is not in ``manifest``.
 
-    Responses are staged once, then classified; ok calls' entries are appended to raw and one
+    Responses are classified and staged once; ok calls' entries are appended to raw and one
     manifest entry per ok call (empty ones included) is appended last. Returns the landed rows.
     """
     batch = uuid.uuid4().hex[:12]
-    pending = I.skip_landed(I.distinct_calls(calls), manifest)
-    staged = landing.stage(pending, f"{store_root}/{landing.STAGING_DIR}/{batch}")
-    classified = I.classify(staged)
+    pending = I.distinct_calls(I.skip_landed(calls, manifest))
+    classified = landing.stage(
+        I.classify(pending).drop("body"), f"{store_root}/{landing.STAGING_DIR}/{batch}"
+    )
     rows = landing.stage(
         I.flatten(classified).select(*LANDED_ROWS.fieldNames()),
         f"{store_root}/staged_rows/{batch}",
@@ -110,12 +113,45 @@ def land_pending(
     return rows
 
 
-def land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land all recorded calls not yet in the manifest; returns the rows landed."""
-    root = workspace(spark, "landing")
+def known_landings(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+    """Manifest entries of the tables and of the store."""
+    return tables.manifest(spark, tables_dir).unionByName(landing.read_manifest(spark, store_root))
+
+
+def land_responses(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Land all recorded calls not landed yet; returns the rows landed."""
+    root = store_root or workspace(spark, "landing")
     return land_pending(
-        spark, tables.responses(spark, tables_dir), tables.manifest(spark, tables_dir), root
+        spark, tables.responses(spark, tables_dir), known_landings(spark, tables_dir, root), root
+    )
+
+
+def scheduled_rounds(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every live collection round recorded so far, on one store; returns each item's outcome.
+
+    An item's calls come up in the order they were made until one lands it: failures are tried
+    again, and nothing lands twice.
+    """
+    root = store_root or workspace(spark, "rounds")
+    known = known_landings(spark, tables_dir, root)
+    live = tables.responses(spark, tables_dir).filter(F.col("start_ts").isNull())
+    batch = uuid.uuid4().hex[:12]
+    tried = landing.stage(
+        I.classify(I.distinct_calls(I.skip_landed(live, known))).drop("body"),
+        f"{root}/{landing.STAGING_DIR}/{batch}",
+    )
+    items = live.select("run_date", F.lower("city").alias("city"), "label").distinct()
+    skipped = I.mark_landed(items, known).filter("landed").select(
+        *I.KEY, F.lit("skipped").alias("status"), F.lit(0).cast("long").alias("n_calls"),
+        F.lit(None).cast("long").alias("call_id"), F.lit(0).cast("long").alias("n_rows"),
     )
+    # Stored before landing: afterwards the store would count these items as landed.
+    outcome = landing.stage(
+        I.first_landings(tried).unionByName(skipped), f"{root}/rounds/{batch}"
+    )
+    made = tried.join(outcome.filter(F.col("status") == "ok").select("call_id"), "call_id", "left_semi")
+    _land_resolved(made, root, datetime.now(timezone.utc))
+    return outcome
 
 
 def _land_resolved(resolved: DataFrame, store_root: str, landed_at: datetime) -> None:
@@ -127,36 +163,39 @@ def _land_resolved(resolved: DataFrame, store_root: str, landed_at: datetime) ->
 
 def run_round(
     spark: SparkSession, items: DataFrame, manifest: DataFrame, calls: DataFrame,
-    store_root: str, history: bool, landed_at: datetime | None = None,
+    store_root: str, history: bool, landed_at: datetime | None = None, exact_range: bool = False,
 ) -> DataFrame:
     """Resolve work items against recorded calls, land ok ones, return every item's status."""
     skip = F.col("skip_existing") if "skip_existing" in items.columns else None
-    resolved = I.resolve_items(items, manifest, calls, history=history, skip=skip)
+    resolved = I.resolve_items(items, manifest, calls, history=history, skip=skip,
+                               exact_range=exact_range)
     staged = landing.stage(resolved, f"{store_root}/{landing.STAGING_DIR}/{uuid.uuid4().hex[:12]}")
     _land_resolved(staged, store_root, landed_at or datetime.now(timezone.utc))
     return staged
 
 
-def collect_current(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+def collect_current(spark: SparkSession, tables_dir: str, as_of: datetime | None = None,
+                    store_root: str | None = None) -> DataFrame:
     """One live round at ``as_of`` (default: the latest recorded round)."""
     calls = tables.responses(spark, tables_dir)
     when = as_of or latest_live_round(calls)
     items = I.poll_plan(tables.locations(spark, tables_dir), when)
+    root = store_root or workspace(spark, "landing")
     done = run_round(
-        spark, items, tables.manifest(spark, tables_dir), calls, workspace(spark, "landing"),
-        history=False,
+        spark, items, known_landings(spark, tables_dir, root), calls, root, history=False
     )
     return done.select("city", "run_date", "label", "status", "n_rows")
 
 
-def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Every requested history range, month by month; landed chunks skipped when asked."""
     items = I.backfill_plan(
         tables.backfill_ranges(spark, tables_dir), tables.locations(spark, tables_dir)
     )
+    root = store_root or workspace(spark, "landing")
     done = run_round(
-        spark, items, tables.manifest(spark, tables_dir), tables.responses(spark, tables_dir),
-        workspace(spark, "landing"), history=True,
+        spark, items, known_landings(spark, tables_dir, root), tables.responses(spark, tables_dir),
+        root, history=True,
     )
     return done.select("range_id", "city", "run_date", "label", "start_ts", "end_ts", "status", "n_rows")
 
@@ -191,30 +230,69 @@ def backfill_live(
         api.fetch(pending, settings, transport),
         f"{store_root}/{landing.STAGING_DIR}/calls-{uuid.uuid4().hex[:12]}",
     )
-    done = run_round(spark, items, manifest, calls, store_root, history=True)
+    done = run_round(spark, items, manifest, calls, store_root, history=True, exact_range=True)
     return done.select("range_id", "city", "run_date", "label", "start_ts", "end_ts", "status",
                        "n_rows", "error")
 
 
-def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land new responses, rebuild clean from all raw rows, rebuild and publish the star.
+def rebuild_clean(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+    """Write the clean table of the store from the tables' raw rows and those landed in it.
 
-    Returns the clean table. Landed rows compete with stored raw rows under the same rules.
+    Landed rows compete with stored ones under the same rules. Returns the written table.
     """
-    from airstar.plans.warehouse import build_star_tables
-
-    root = workspace(spark, "refresh")
-    land_pending(spark, tables.responses(spark, tables_dir), tables.manifest(spark, tables_dir), root)
-    landed = landing.read_landed_rows(spark, root)
+    landed = landing.read_landed_rows(spark, store_root)
     stored = clean_ops.typed_raw(tables.raw_readings(spark, tables_dir))
     everything = stored.unionByName(landed.drop("call_id")).withColumn("city", strip_ws("city"))
     clean = clean_ops.clean_from_typed(everything, tables.locations(spark, tables_dir))
-    store.write_clean(clean, f"{root}/clean")
-    written = store.read_clean(spark, f"{root}/clean")
-    build_star_tables(spark, written, f"{root}/star")
+    store.write_clean(clean, f"{store_root}/clean")
+    return store.read_clean(spark, f"{store_root}/clean")
+
+
+def full_refresh(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Land new responses, rebuild clean from all raw rows, rebuild and publish the star.
+
+    Logs the star's coverage report; returns the clean table.
+    """
+    from airstar.plans.warehouse import build_star_tables, log_coverage
+
+    root = store_root or workspace(spark, "refresh")
+    land_responses(spark, tables_dir, root)
+    written = rebuild_clean(spark, tables_dir, root)
+    log_coverage(*build_star_tables(spark, written, f"{root}/star"))
     return written
 
 
+def repair_gaps(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Fill hours missing from clean with readings that recorded responses hold for them.
+
+    The filled readings are landed in the store, so every later rebuild keeps them, and added to
+    its clean table, whose other rows stay as they are. Returns every missing hour's outcome.
+    """
+    root = store_root or workspace(spark, "repair")
+    clean = rebuild_clean(spark, tables_dir, root)
+    outcome = landing.stage(
+        C.fill_gaps(clean, tables.responses(spark, tables_dir)), f"{root}/repairs/{uuid.uuid4().hex[:12]}"
+    )
+    filled = outcome.filter(F.col("status") == "filled")
+    landing.append_raw(filled.select(*LANDED_ROWS.fieldNames()), root)
+    added = clean_ops.enrich(filled, tables.locations(spark, tables_dir)).select(*CLEAN_COLUMNS)
+    store.write_clean(clean.unionByName(added), f"{root}/clean")
+    return outcome.select("city", "hour_bucket", "status", "datetime", *MEASURES)
+
+
+def backfill_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each requested history load has delivered, and the hours still missing."""
+    from airstar.plans.warehouse import clean_rows
+
+    return C.backfill_coverage(tables.backfill_ranges(spark, tables_dir), clean_rows(spark, tables_dir))
+
+
+def live_history_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well history loads agree with live readings, to judge a backfill before use."""
+    typed = clean_ops.typed_raw(tables.raw_readings(spark, tables_dir))
+    return C.live_history_agreement(typed.withColumn("city", strip_ws("city")))
+
+
 # Reference SQL (DuckDB), using DuckDB's JSON functions as an independent classifier.
 
 _SECRET_SCRUB = r"regexp_replace(error, '(?i)([?&](?:key|appid|api_key|apikey|token)=)[^&\s]*', '\1[redacted]', 'g')"
@@ -393,6 +471,31 @@ FROM ({_resolved(_PLAN, history=True, skip="i.skip_existing")})
 _MEASURE_LIST = "aqi, co, no, no2, o3, so2, pm2_5, pm10, nh3"
 
 
+_LIVE_CALLS = "(SELECT DISTINCT ON (call_id) * FROM aq_responses WHERE start_ts IS NULL)"
+
+SCHEDULED_ROUNDS_SQL = f"""
+WITH tried AS (
+  SELECT k.run_date, lower(k.city) AS city, k.label, k.call_id, k.status, k.n_rows,
+         EXISTS (SELECT 1 FROM aq_landed m WHERE m.run_date = k.run_date
+                 AND lower(m.city) = lower(k.city) AND m.label = k.label) AS landed,
+         row_number() OVER (PARTITION BY k.run_date, lower(k.city), k.label
+                            ORDER BY k.fetched_at, k.call_id) AS turn
+  FROM ({_classified(_LIVE_CALLS)}) k),
+items AS (
+  SELECT run_date, city, label, bool_or(landed) AS landed, count(*) AS n,
+         min(turn) FILTER (WHERE status = 'ok') AS ok_turn,
+         arg_min(call_id, turn) FILTER (WHERE status = 'ok') AS ok_call,
+         arg_min(n_rows, turn) FILTER (WHERE status = 'ok') AS ok_rows
+  FROM tried GROUP BY ALL)
+SELECT run_date, city, label,
+       CASE WHEN landed THEN 'skipped' WHEN ok_turn IS NULL THEN 'error' ELSE 'ok' END AS status,
+       CASE WHEN landed THEN 0 ELSE coalesce(ok_turn, n) END AS n_calls,
+       CASE WHEN NOT landed THEN ok_call END AS call_id,
+       CASE WHEN landed THEN 0 ELSE coalesce(ok_rows, 0) END AS n_rows
+FROM items
+"""
+
+
 def _full_refresh_sql() -> str:
     from airstar.plans.warehouse import RAW_TYPED_SQL, clean_sql_over
 
@@ -405,3 +508,58 @@ def _full_refresh_sql() -> str:
 
 
 FULL_REFRESH_SQL = _full_refresh_sql()
+
+
+def _coverage_sql() -> tuple[str, str, str]:
+    from airstar.plans.warehouse import CLEAN_ROWS_SQL, RAW_TYPED_SQL
+
+    held = f"SELECT city, date_trunc('hour', datetime) AS h FROM ({CLEAN_ROWS_SQL}) WHERE datetime IS NOT NULL"
+    coverage = f"""
+WITH held AS ({held}),
+asked AS (SELECT DISTINCT ON (range_id) range_id,
+                 regexp_replace(city, '^{_WS}+|{_WS}+$', '', 'g') AS city,
+                 timezone('UTC', range_start) AS s, timezone('UTC', range_end) AS e
+          FROM aq_backfill_ranges),
+hours AS (SELECT range_id, city, s, h
+          FROM (SELECT *, unnest(generate_series(date_trunc('hour', s), e, INTERVAL 1 HOUR)) AS h FROM asked)
+          WHERE h >= s),
+marked AS (SELECT r.range_id, r.h, k.h IS NOT NULL AS held
+           FROM hours r LEFT JOIN held k ON k.city = r.city AND k.h = r.h)
+SELECT a.range_id, any_value(a.city) AS city, count(m.h) AS n_requested,
+       count(*) FILTER (WHERE m.held) AS n_held, count(*) FILTER (WHERE NOT m.held) AS n_missing,
+       min(m.h) FILTER (WHERE NOT m.held) AS first_missing, max(m.h) FILTER (WHERE NOT m.held) AS last_missing
+FROM asked a LEFT JOIN marked m ON m.range_id = a.range_id GROUP BY a.range_id
+"""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["datetime", "ingested_at", *MEASURES])
+    pollutants = ", ".join(MEASURES[1:])
+    agreement = f"""
+WITH standing AS (
+  SELECT city, date_trunc('hour', datetime) AS h, label LIKE '%h' AS live, {pollutants}
+  FROM ({RAW_TYPED_SQL}) WHERE datetime IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city, h, live ORDER BY {order}) = 1),
+long AS (UNPIVOT standing ON {pollutants} INTO NAME pollutant VALUE v)
+SELECT a.city, a.pollutant, count(*) AS n_hours, avg(a.v) AS live_mean, avg(b.v) AS history_mean,
+       avg(abs(a.v - b.v)) AS abs_diff_mean
+FROM long a JOIN long b ON b.city = a.city AND b.h = a.h AND b.pollutant = a.pollutant
+WHERE a.live AND NOT b.live GROUP BY ALL
+"""
+    repair = f"""
+WITH held AS ({held}),
+gaps AS (SELECT g.city, g.h FROM (
+           SELECT city, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM held GROUP BY city) g
+         ANTI JOIN held k ON k.city = g.city AND k.h = g.h),
+found AS (
+  SELECT regexp_replace(city, '^{_WS}+|{_WS}+$', '', 'g') AS city, date_trunc('hour', datetime) AS h,
+         * EXCLUDE (city)
+  FROM (SELECT city, timezone('UTC', fetched_at) AS ingested_at, {_entry_columns('e')}
+        FROM ({_classified(_DISTINCT_CALLS)}) k, unnest(json_extract(k.j, '$.list[*]')) AS t(e)
+        WHERE k.status = 'ok')),
+best AS (SELECT * FROM found QUALIFY row_number() OVER (PARTITION BY city, h ORDER BY {order}) = 1)
+SELECT g.city, g.h AS hour_bucket, CASE WHEN b.h IS NULL THEN 'missing' ELSE 'filled' END AS status,
+       b.datetime, {", ".join(f"b.{c}" for c in MEASURES)}
+FROM gaps g LEFT JOIN best b ON b.city = g.city AND b.h = g.h
+"""
+    return coverage, agreement, repair
+
+
+BACKFILL_COVERAGE_SQL, LIVE_HISTORY_AGREEMENT_SQL, REPAIR_GAPS_SQL = _coverage_sql()

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airstar.functions import utc_date
 from airstar.operators import quality
+from airstar.operators import star as star_ops
 from airstar.operators.ids import positional_ids
 from airstar.plans.checks import STAR_INTEGRITY_BODY
-from airstar.plans.warehouse import CLEAN_ROWS_SQL, STAR_CTES_SQL, build_clean, star_from_tables
-from airstar.schemas import CLEAN, CLEAN_COLUMNS
-from airstar.session import workspace
+from airstar.plans.warehouse import (
+    CLEAN_ROWS_SQL,
+    STAR_CTES_SQL,
+    build_clean,
+    build_star_tables,
+    star_ctes_over,
+    star_from_tables,
+)
+from airstar.schemas import CLEAN, CLEAN_COLUMNS, CONCENTRATIONS, MEASURES
+from airstar.session import sized_broadcast, workspace
 from airstar.sources import jdbc, versions
+from airstar.sources import warehouse as store
 from airstar.sources.raw_csv import CSV_NULL
 
 log = logging.getLogger("airstar")
@@ -23,6 +34,33 @@ log = logging.getLogger("airstar")
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
 
+def _write_csv(df: DataFrame, path: str) -> None:
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", CSV_TIME_FORMAT)
+        .csv(path)
+    )
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("timestampFormat", CSV_TIME_FORMAT)
+        .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", CSV_NULL)
+        .csv(path)
+    )
+
+
 def write_clean_csv(clean: DataFrame, root: str, single_file: bool = False) -> str:
     """Replace the CSV export at ``root``: UTF-8, header row, rows in chronological order.
 
@@ -38,15 +76,7 @@ def write_clean_csv(clean: DataFrame, root: str, single_file: bool = False) -> s
     if single_file:
         ordered = ordered.coalesce(1)
     path = versions.new_version(root)
-    (
-        ordered.write.mode("errorifexists")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", CSV_TIME_FORMAT)
-        .csv(path)
-    )
+    _write_csv(ordered, path)
     versions.publish(clean.sparkSession, root, path)
     return path
 
@@ -56,15 +86,61 @@ def read_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     path = versions.current(spark, root)
     if path is None:
         raise FileNotFoundError(f"no export below {root}")
-    return (
-        spark.read.schema(CLEAN)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("timestampFormat", CSV_TIME_FORMAT)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("nullValue", CSV_NULL)
-        .csv(path)
+    return _read_csv(spark, path, CLEAN)
+
+
+def write_star_csv(cities: DataFrame, times: DataFrame, fact: DataFrame, root: str) -> str:
+    """Replace the star's CSV export at ``root``: one folder of files per table.
+
+    All three tables are published together, so readers never join tables of two exports.
+    Returns the new version's folder.
+    """
+    path = versions.new_version(root)
+    for name, df in zip(store.STAR_TABLES, [cities, times, fact]):
+        _write_csv(df, f"{path}/{name}")
+    versions.publish(fact.sparkSession, root, path)
+    return path
+
+
+def star_rows(cities: DataFrame, times: DataFrame, fact: DataFrame) -> DataFrame:
+    """Fact rows with the attributes of their city and hour."""
+    return fact.join(sized_broadcast(cities), "city_id", "left").join(
+        sized_broadcast(times), "time_id", "left"
+    )
+
+
+def export_star_csv(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Build the star, export its tables as CSV, and return the exported rows joined."""
+    root = root or f"{workspace(spark, 'export')}/star_csv"
+    path = write_star_csv(*star_from_tables(spark, tables_dir), root)
+    exported = [_read_csv(spark, f"{path}/{name}", schema) for name, schema in store.STAR_TABLES.items()]
+    for r in star_ops.star_row_counts(*exported).collect():
+        log.info("exported %s: %d rows", r.table_name, r.n_rows)
+    return star_rows(*exported).select(
+        "fact_id", "city", "country", "latitude", "longitude", "full_datetime", "day_name",
+        "is_weekend", "observed_at", *MEASURES,
+    )
+
+
+def loadable_star(spark: SparkSession, tables_dir: str, database: jdbc.JdbcSettings | None = None,
+                  load: bool = True) -> DataFrame:
+    """A star of the readings that the database accepts; the others are set aside with reasons.
+
+    Refused readings are written to ``quarantine`` beside the star, each with the rules it
+    breaks. With connection settings the star is loaded, unless ``load`` is off. Returns the
+    accepted rows as the database holds them.
+    """
+    root = workspace(spark, "loadable")
+    judged = quality.load_refusals(build_clean(spark, tables_dir, f"{root}/clean"))
+    refused = F.size("refused_by") > 0
+    judged.filter(refused).write.mode("errorifexists").parquet(f"{root}/quarantine")
+    star = build_star_tables(spark, judged.filter(~refused).drop("refused_by"), f"{root}/star")
+    if database and load:
+        log.info("database load: %s", load_star(*star, database).first().asDict())
+    cities, times, fact = star
+    return star_rows(jdbc.conform(cities), times.select("time_id", "full_datetime"), jdbc.conform(fact)).select(
+        "fact_id", "city_id", "time_id", "city", "country", "latitude", "longitude",
+        "full_datetime", "observed_at", *MEASURES,
     )
 
 
@@ -92,24 +168,27 @@ def save_star_tables(cities: DataFrame, times: DataFrame, fact: DataFrame, datab
     """
     spark = fact.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
-    for name in ["dim_city", "dim_time", "fact_air_quality"]:
-        _release_external(spark, f"{database}.{name}")
+    suffix = f"_{uuid.uuid4().hex[:12]}"
     for name, df in [("dim_city", cities), ("dim_time", times)]:
         (df.write.mode("errorifexists").option("path", f"{location}/{name}")
-         .saveAsTable(f"{database}.{name}"))
+         .saveAsTable(f"{database}.{name}{suffix}"))
     month = F.date_format(utc_date("observed_at"), "yyyy-MM")
-    # One task per bucket: each writes one file per month for its bucket. A city's fact rows are
-    # bounded by the hours observed, so no bucket grows with a hot city's raw volume.
+    # A city's month goes to one task, at most 744 rows, so any number of tasks can share the work
+    # and each bucket of a month gets at most one file per city in it.
     (
         fact.withColumn("observed_month", month)
-        .repartition(buckets, "city_id")
+        .repartition("observed_month", "city_id")
         .write.mode("errorifexists")
         .option("path", f"{location}/fact_air_quality")
         .partitionBy("observed_month")
         .bucketBy(buckets, "city_id")
         .sortBy("time_id")
-        .saveAsTable(f"{database}.fact_air_quality")
+        .saveAsTable(f"{database}.fact_air_quality{suffix}")
     )
+    # Earlier tables stay readable until all new ones are complete.
+    for name in store.STAR_TABLES:
+        _release_external(spark, f"{database}.{name}")
+        spark.sql(f"ALTER TABLE {database}.{name}{suffix} RENAME TO {database}.{name}")
 
 
 def _release_external(spark: SparkSession, table: str) -> None:
@@ -156,7 +235,7 @@ def load_star(cities: DataFrame, times: DataFrame, fact: DataFrame,
         log.warning("star load refused: %d constraint violations", violations)
     else:
         try:
-            jdbc.prepare_target(spark, settings)
+            jdbc.prepare_target(jdbc.connect(spark, settings))
             jdbc.append_tables(
                 {"dim_city": cities, "dim_time": times, "fact_air_quality": fact}, settings
             )
@@ -189,6 +268,35 @@ FROM fact f LEFT JOIN dim_city c ON c.city_id = f.city_id
 LEFT JOIN dim_time t ON t.time_id = f.time_id
 """
 
+EXPORT_STAR_CSV_SQL = f"""{STAR_CTES_SQL}
+SELECT f.fact_id, c.city, c.country, c.latitude, c.longitude, t.full_datetime, t.day_name,
+       t.is_weekend, f.observed_at, {", ".join(f"f.{c}" for c in MEASURES)}
+FROM fact f LEFT JOIN dim_city c ON c.city_id = f.city_id LEFT JOIN dim_time t ON t.time_id = f.time_id
+"""
+
+
+def _fits(column: str, precision: int, scale: int) -> str:
+    """SQL: the value is null, or its decimal text rounded to ``scale`` has room for its digits."""
+    return (f"({column} IS NULL OR (isfinite({column}) AND abs({column}) < 1e18 AND "
+            f"abs(round(CAST(CAST({column} AS VARCHAR) AS DECIMAL(38, 15)), {scale})) < 1e{precision - scale}))")
+
+
+_ACCEPTED_SQL = f"""
+SELECT * FROM ({CLEAN_ROWS_SQL})
+WHERE country IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND datetime IS NOT NULL
+  AND length(city) <= 100 AND length(country) <= 100 AND coalesce(aqi BETWEEN -32768 AND 32767, true)
+  AND {" AND ".join([_fits(c, 9, 6) for c in ["lat", "lon"]] + [_fits(c, 10, 3) for c in CONCENTRATIONS])}
+"""
+
+LOADABLE_STAR_SQL = f"""{star_ctes_over(_ACCEPTED_SQL)}
+SELECT f.fact_id, f.city_id, f.time_id, c.city, c.country,
+       round(CAST(CAST(c.latitude AS VARCHAR) AS DECIMAL(38, 15)), 6) AS latitude,
+       round(CAST(CAST(c.longitude AS VARCHAR) AS DECIMAL(38, 15)), 6) AS longitude,
+       t.full_datetime, f.observed_at, f.aqi,
+       {", ".join(f"round(CAST(CAST(f.{c} AS VARCHAR) AS DECIMAL(38, 15)), 3) AS {c}" for c in CONCENTRATIONS)}
+FROM fact f JOIN dim_city c ON c.city_id = f.city_id JOIN dim_time t ON t.time_id = f.time_id
+"""
+
 # Without connection settings the load is skipped; counts and violations are still reported.
 LOAD_STAR_DATABASE_SQL = f"""{STAR_CTES_SQL}, integrity AS ({STAR_INTEGRITY_BODY})
 SELECT 'skipped' AS status, (SELECT count(*) FROM dim_city) AS n_dim_city,

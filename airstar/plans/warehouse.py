@@ -17,8 +17,9 @@ from airstar.functions import hour_floor, parse_utc, strip_ws
 from airstar.operators import clean as clean_ops
 from airstar.operators import star as star_ops
 from airstar.session import workspace
-from airstar.sources import tables
+from airstar.sources import tables, versions
 from airstar.sources import warehouse as store
+from airstar.sources.jdbc import JdbcSettings
 
 log = logging.getLogger("airstar")
 
@@ -114,15 +115,17 @@ def build_star_tables(spark: SparkSession, clean: DataFrame, star_root: str):
     """Build and write the three star tables from ``clean``; return them read back.
 
     Dimensions are written first and read back, so the fact joins small materialised tables
-    and no step recomputes the clean plan for them.
+    and no step recomputes the clean plan for them. Ids change with every build, so the tables
+    are published together: readers see one version of all three.
     """
-    store.write_star_table(star_ops.dim_city(clean), star_root, "dim_city")
-    store.write_star_table(star_ops.dim_time(clean), star_root, "dim_time")
-    cities = store.read_star_table(spark, star_root, "dim_city")
-    times = store.read_star_table(spark, star_root, "dim_time")
-    store.write_star_table(star_ops.fact_air_quality(clean, cities, times), star_root, "fact_air_quality")
-    fact = store.read_star_table(spark, star_root, "fact_air_quality")
-    return cities, times, fact
+    version = versions.new_version(star_root)
+    store.write_star_table(star_ops.dim_city(clean), version, "dim_city")
+    store.write_star_table(star_ops.dim_time(clean), version, "dim_time")
+    cities = store.read_star_table(spark, version, "dim_city")
+    times = store.read_star_table(spark, version, "dim_time")
+    store.write_star_table(star_ops.fact_air_quality(clean, cities, times), version, "fact_air_quality")
+    versions.publish(spark, star_root, version)
+    return cities, times, store.read_star_table(spark, version, "fact_air_quality")
 
 
 def star_from_tables(spark: SparkSession, tables_dir: str):
@@ -136,12 +139,23 @@ def fact_air_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_from_tables(spark, tables_dir)[2]
 
 
-def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write clean and the star; return the star's row counts. Logs the coverage report."""
-    cities, times, fact = star_from_tables(spark, tables_dir)
-    report = star_ops.coverage_report(cities, times, fact).first()
-    log.info("coverage: %s", report.asDict())
-    return star_ops.star_row_counts(cities, times, fact)
+def log_coverage(cities: DataFrame, times: DataFrame, fact: DataFrame) -> None:
+    log.info("coverage: %s", star_ops.coverage_report(cities, times, fact).first().asDict())
+
+
+def build_star(spark: SparkSession, tables_dir: str, database: JdbcSettings | None = None,
+               load: bool = True) -> DataFrame:
+    """Write clean and the star; return the star's row counts. Logs the coverage report.
+
+    With connection settings the star is also loaded into that database, unless ``load`` is off.
+    """
+    star = star_from_tables(spark, tables_dir)
+    log_coverage(*star)
+    if database and load:
+        from airstar.plans.publish import load_star
+
+        log.info("database load: %s", load_star(*star, database).first().asDict())
+    return star_ops.star_row_counts(*star)
 
 
 def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,14 +270,18 @@ LEFT JOIN dim_city c ON c.city = k.city AND c.country IS NOT DISTINCT FROM k.cou
 LEFT JOIN dim_time t ON t.full_datetime IS NOT DISTINCT FROM date_trunc('hour', k.datetime)
 """
 
-# The three star tables as CTEs ``clean``, ``dim_city``, ``dim_time`` and ``fact``.
-STAR_CTES_SQL = f"""
-WITH clean AS ({CLEAN_ROWS_SQL}),
+def star_ctes_over(clean: str) -> str:
+    """The star of a relation of clean rows as CTEs ``clean``, ``dim_city``, ``dim_time``, ``fact``."""
+    return f"""
+WITH clean AS ({clean}),
 dim_city AS ({_DIM_CITY_BODY}),
 dim_time AS ({_DIM_TIME_BODY}),
 fact AS ({_FACT_BODY})
 """
 
+
+STAR_CTES_SQL = star_ctes_over(CLEAN_ROWS_SQL)
+
 DIM_CITY_SQL = f"WITH clean AS ({CLEAN_ROWS_SQL}) {_DIM_CITY_BODY}"
 
 DIM_TIME_SQL = f"WITH clean AS ({CLEAN_ROWS_SQL}) {_DIM_TIME_BODY}"

@@ -28,7 +28,7 @@ STAR_DDL = {
     UNIQUE (city, country))""",
     "dim_time": """CREATE TABLE dim_time (
     time_id INTEGER PRIMARY KEY,
-    full_datetime TIMESTAMP NOT NULL UNIQUE,
+    full_datetime TIMESTAMP WITH TIME ZONE NOT NULL UNIQUE,
     date DATE NOT NULL,
     hour SMALLINT NOT NULL,
     day_of_week SMALLINT NOT NULL,
@@ -41,12 +41,18 @@ STAR_DDL = {
     fact_id BIGINT PRIMARY KEY,
     city_id INTEGER NOT NULL REFERENCES dim_city (city_id),
     time_id INTEGER NOT NULL REFERENCES dim_time (time_id),
-    observed_at TIMESTAMP NOT NULL,
+    observed_at TIMESTAMP WITH TIME ZONE NOT NULL,
     aqi SMALLINT,
     co NUMERIC(10, 3), no NUMERIC(10, 3), no2 NUMERIC(10, 3), o3 NUMERIC(10, 3),
     so2 NUMERIC(10, 3), pm2_5 NUMERIC(10, 3), pm10 NUMERIC(10, 3), nh3 NUMERIC(10, 3),
     UNIQUE (city_id, time_id))""",
 }
+# Lookup indexes, created with their table: (name, table, column).
+INDEXES = [
+    ("idx_fact_city", "fact_air_quality", "city_id"),
+    ("idx_fact_time", "fact_air_quality", "time_id"),
+    ("idx_time_date", "dim_time", "date"),
+]
 LOAD_ORDER = ["dim_city", "dim_time", "fact_air_quality"]
 
 _DECLARED_TYPES = {
@@ -75,13 +81,15 @@ def conform(df: DataFrame) -> DataFrame:
     ])
 
 
-def _connection(spark: SparkSession, settings: JdbcSettings):
+def connect(spark: SparkSession, settings: JdbcSettings):
+    """Open a connection; a ``driver`` named in the properties may come from ``--jars``."""
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in settings.properties.items():
         props.setProperty(k, v)
     if "driver" in settings.properties:
-        jvm.java.lang.Class.forName(settings.properties["driver"])
+        registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+        registry.register(settings.properties["driver"])
     return jvm.java.sql.DriverManager.getConnection(settings.url, props)
 
 
@@ -97,15 +105,20 @@ def _table_exists(conn, name: str) -> bool:
     return False
 
 
-def prepare_target(spark: SparkSession, settings: JdbcSettings) -> None:
-    """Create missing tables, then remove all rows, fact first, in one transaction."""
-    conn = _connection(spark, settings)
+def prepare_target(conn) -> None:
+    """Create missing tables with their indexes, then remove all rows, fact first.
+
+    ``conn`` is an open JDBC connection; all of it is one transaction, and ``conn`` is closed.
+    """
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         for name in LOAD_ORDER:
             if not _table_exists(conn, name):
                 stmt.executeUpdate(STAR_DDL[name])
+                for index, table, column in INDEXES:
+                    if table == name:
+                        stmt.executeUpdate(f"CREATE INDEX {index} ON {table} ({column})")
         for name in reversed(LOAD_ORDER):
             stmt.executeUpdate(f"DELETE FROM {name}")
         conn.commit()

@@ -31,17 +31,18 @@ def read_clean(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.CLEAN).parquet(version)
 
 
-def write_star_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace one star table below ``root`` (a new version, then the pointer moves).
+def write_star_table(df: DataFrame, version: str, name: str) -> None:
+    """Write one star table of the star's unpublished ``version``.
 
-    The fact is partitioned by observation month.
+    The fact is partitioned by observation month; tasks are sized to the data, so a month gets
+    few files and a large one is still split.
     """
-    table_root = f"{root.rstrip('/')}/{name}"
-    path = versions.new_version(table_root)
+    path = f"{version}/{name}"
     if name == "fact_air_quality":
         month = F.date_format(utc_date("observed_at"), "yyyy-MM")
         (
             df.withColumn("observed_month", month)
+            .hint("rebalance", F.col("observed_month"))
             .sortWithinPartitions("observed_month", "city_id", "time_id")
             .write.mode("errorifexists")
             .partitionBy("observed_month")
@@ -49,13 +50,16 @@ def write_star_table(df: DataFrame, root: str, name: str) -> str:
         )
     else:
         df.write.mode("errorifexists").parquet(path)
-    versions.publish(df.sparkSession, table_root, path)
-    return path
 
 
-def read_star_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    path = versions.current(spark, f"{root.rstrip('/')}/{name}")
-    if path is None:
-        raise FileNotFoundError(f"star table {name} not found below {root}")
+def read_star(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The published star's tables (cities, hours, fact), all of one version."""
+    version = versions.current(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no star below {root}; build it first")
+    return [read_star_table(spark, version, name) for name in STAR_TABLES]
+
+
+def read_star_table(spark: SparkSession, version: str, name: str) -> DataFrame:
     schema = STAR_TABLES[name]
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+    return spark.read.parquet(f"{version}/{name}").select(*[F.col(f.name).cast(f.dataType) for f in schema])
