@@ -108,12 +108,8 @@ def landed_manifest(spark: SparkSession, store_root: str) -> DataFrame:
     """The manifest of every completed batch, each from its first complete attempt."""
     if not _exists(spark, f"{store_root}/{CALLS_DIR}"):
         return spark.createDataFrame([], schemas.MANIFEST)
-    # A completed attempt leaves a folder of calls, even when the batch brought none.
-    attempts = spark.read.format("binaryFile").option("recursiveFileLookup", True).option(
-        "pathGlobFilter", "*.parquet").load(f"{store_root}/{CALLS_DIR}")
+    # Calls are written last, so an attempt that has them is complete.
+    complete = spark.read.parquet(f"{store_root}/{CALLS_DIR}")
+    first = complete.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     entries = spark.read.parquet(f"{store_root}/{MANIFEST_DIR}")
-    name = [F.regexp_extract("path", f"/{part}=([^/]+)/", 1).alias(part) for part in ["batch", "attempt"]]
-    first = attempts.select(*name).groupBy(F.col("batch").cast("int").alias("batch")).agg(
-        F.min("attempt").alias("attempt"))
-    return entries.join(F.broadcast(first), ["batch", "attempt"], "left_semi").select(
-        *schemas.MANIFEST.fieldNames())
+    return entries.join(first, ["batch", "attempt"], "left_semi").select(*schemas.MANIFEST.fieldNames())

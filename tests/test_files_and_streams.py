@@ -90,7 +90,18 @@ def test_streaming_landing_lands_a_call_recorded_twice_once(spark, tmp_path):
     assert Counter((r.call_id, r.aqi) for r in rows) == Counter({(1, 2): 1, (2, 3): 1, (2, None): 1})
 
 
-def test_windowed_latest_reading_keeps_the_winner_of_each_closed_window(spark, tmp_path):
+def test_a_replayed_batch_lands_once(spark, tmp_path):
+    from airstar.streaming import landing
+
+    batch = _calls(spark, [(1, "Alba", "07h", '{"list": [{"dt": 1704438000}]}')])
+    manifest = spark.createDataFrame([], schemas.MANIFEST)
+    for _ in range(2):
+        landing.land_batch(batch, 0, manifest, str(tmp_path))
+    assert landing.landed_rows(spark, str(tmp_path)).count() == 1
+    assert [(r.city, r.n_rows) for r in landing.landed_manifest(spark, str(tmp_path)).collect()] == [("Alba", 1)]
+
+
+def test_windows_show_open_hours_and_ignore_rows_beyond_the_bound(spark, tmp_path):
     from airstar.streaming import latest
 
     early = _rows(spark, [("Alba", "2024-01-05 07:10:00Z", 1.0, date(2024, 1, 5), 1),
@@ -103,8 +114,9 @@ def test_windowed_latest_reading_keeps_the_winner_of_each_closed_window(spark, t
         wave.write.parquet(str(tmp_path / "source" / f"wave-{i}"))
         latest.start(spark, str(tmp_path / "source" / "*"), sink, checkpoint,
                      lateness="2 hours").awaitTermination()
-    windows = {(r.window_start, r.aqi) for r in spark.read.parquet(sink).collect()}
+    registry = spark.createDataFrame([("Alba", "Northland", 1.0, 2.0)], schemas.LOCATIONS)
+    windows = {(r.country, r.window_start.hour, r.aqi)
+               for r in latest.current_windows(spark, sink, registry).collect()}
     # 07:00 closed when the 12:00 reading moved the watermark past 09:00; the 07:59 row came
     # after that and is ignored by design.
-    assert (datetime(2024, 1, 5, 7), 2) in windows
-    assert all(aqi != 4 for _, aqi in windows)
+    assert windows == {("Northland", 7, 2), ("Northland", 12, 3), ("Northland", 15, 5)}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from airstar.plans import ingest as G
+from airstar.sources import landing
+from airstar.sources.warehouse import read_clean
 from tests.sqlcheck import assert_same, run_sql
 
 CASES = [
@@ -20,6 +22,10 @@ CASES = [
     ("collect_current", G.collect_current, G.COLLECT_CURRENT_SQL),
     ("backfill_history", G.backfill_history, G.BACKFILL_HISTORY_SQL),
     ("full_refresh", G.full_refresh, G.FULL_REFRESH_SQL),
+    ("scheduled_rounds", G.scheduled_rounds, G.SCHEDULED_ROUNDS_SQL),
+    ("repair_gaps", G.repair_gaps, G.REPAIR_GAPS_SQL),
+    ("backfill_coverage", G.backfill_coverage, G.BACKFILL_COVERAGE_SQL),
+    ("live_history_agreement", G.live_history_agreement, G.LIVE_HISTORY_AGREEMENT_SQL),
 ]
 
 
@@ -44,3 +50,37 @@ def test_error_text_is_present_and_keeps_no_key(spark, odd_dir):
         else:
             assert row.error
             assert not any(s in row.error for s in secrets)
+
+
+def test_a_second_run_on_the_same_store_lands_nothing(spark, sf_small, tmp_path):
+    store = str(tmp_path / "store")
+    assert G.land_responses(spark, sf_small, store).count() > 0
+    assert G.land_responses(spark, sf_small, store).count() == 0
+    # Only items whose every call failed are open for another try.
+    assert {r.status for r in G.scheduled_rounds(spark, sf_small, store).collect()} == {"skipped", "error"}
+
+
+def test_rounds_try_failures_again_and_land_each_item_once(spark, sf_small, tmp_path):
+    store = str(tmp_path / "store")
+    first = {(r.run_date, r.city, r.label): r for r in G.scheduled_rounds(spark, sf_small, store).collect()}
+    landed = landing.read_manifest(spark, store)
+    n_ok = sum(r.status == "ok" for r in first.values())
+    assert landed.count() == landed.select("run_date", "city", "label").distinct().count() == n_ok
+    second = G.scheduled_rounds(spark, sf_small, store).collect()
+    for r in second:
+        before = first[(r.run_date, r.city, r.label)].status
+        assert r.status == ("error" if before == "error" else "skipped")
+    assert landing.read_manifest(spark, store).count() == n_ok
+
+
+def test_repaired_hours_stay_repaired(spark, sf_small, tmp_path):
+    store = str(tmp_path / "store")
+    first = G.repair_gaps(spark, sf_small, store)
+    filled = first.filter("status = 'filled'").count()
+    assert filled > 0
+    repaired = read_clean(spark, f"{store}/clean")
+    rebuilt = G.rebuild_clean(spark, sf_small, store)
+    assert repaired.exceptAll(rebuilt).count() == rebuilt.exceptAll(repaired).count() == 0
+    again = G.repair_gaps(spark, sf_small, store)
+    assert again.filter("status = 'filled'").count() == 0
+    assert again.count() == first.count() - filled

@@ -90,3 +90,97 @@ def test_load_failure_is_returned(spark, tmp_path):
 def test_skipped_load_reports_counts_and_violations(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(P.load_star_database(spark, tables_dir), P.LOAD_STAR_DATABASE_SQL, tables_dir)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("job,sql", [(P.export_star_csv, P.EXPORT_STAR_CSV_SQL),
+                                     (P.loadable_star, P.LOADABLE_STAR_SQL)], ids=["csv", "loadable"])
+def test_star_outputs_match_reference_sql(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert assert_same(job(spark, tables_dir), sql, tables_dir) > 0
+
+
+def test_texts_survive_the_star_csv(spark, tmp_path):
+    from airstar import schemas
+    from airstar.plans.warehouse import build_star_tables
+    from airstar.sources.warehouse import STAR_TABLES
+
+    # Made-up city names that CSV could mangle.
+    names = ["", "NA", " Alba ", 'Say "hi", all', "two\nlines", "É\u0301", "back\\slash", "\\N"]
+    clean = spark.createDataFrame(
+        [(n, None, None, 1.5, None, 1, *[0.1] * 8) for n in names], schemas.CLEAN)
+    star = build_star_tables(spark, clean, str(tmp_path / "star"))
+    path = P.write_star_csv(*star, str(tmp_path / "csv"))
+    back = P._read_csv(spark, f"{path}/dim_city", STAR_TABLES["dim_city"])
+    assert sorted(r.city for r in back.collect()) == sorted(names)
+    assert {r.country for r in back.collect()} == {None}
+
+
+def test_refused_readings_name_the_rules_they_break(spark):
+    from datetime import datetime
+
+    from airstar import schemas
+    from airstar.operators.quality import load_refusals
+
+    when = datetime(2024, 1, 5, 7)
+    clean = spark.createDataFrame([
+        ("Alba", "Northland", 1.0, 2.0, when, 2, *[None] * 8),
+        ("Brea", None, None, None, when, 2, *[1.0] * 8),
+        ("Cora", "Westland", 1.0, 2.0, None, 40000, float("nan"), 9999999.9996, -5.0, *[1.0] * 5),
+    ], schemas.CLEAN)
+    assert {r.city: r.refused_by for r in load_refusals(clean).collect()} == {
+        "Alba": [], "Brea": ["country_missing", "lat_missing", "lon_missing"],
+        "Cora": ["datetime_missing", "aqi_type", "co_type", "no_type"]}
+
+
+def test_readers_keep_one_star_until_the_next_is_complete(spark, sf_small, tmp_path, monkeypatch):
+    from airstar.plans import warehouse as W
+
+    root = str(tmp_path / "star")
+    clean = W.clean_rows(spark, sf_small)
+    W.build_star_tables(spark, clean.filter("city > 'M'"), root)
+    before = [df.count() for df in W.store.read_star(spark, root)]
+    seen = []
+    write = W.store.write_star_table
+
+    def write_and_read(df, version, name):
+        write(df, version, name)
+        seen.append([t.count() for t in W.store.read_star(spark, root)])
+
+    monkeypatch.setattr(W.store, "write_star_table", write_and_read)
+    after = [df.count() for df in W.build_star_tables(spark, clean, root)]
+    assert seen == [before] * 3
+    assert [df.count() for df in W.store.read_star(spark, root)] == after != before
+
+
+class _Recorder:
+    """Stands in for a JDBC connection to an empty database and records its statements."""
+
+    def __init__(self):
+        self.sent = []
+
+    def __getattr__(self, name):
+        return lambda *args: self
+
+    def next(self):
+        return False
+
+    def executeUpdate(self, sql):
+        self.sent.append(" ".join(sql.split()))
+
+    def commit(self):
+        self.sent.append("COMMIT")
+
+
+def test_target_is_created_with_indexes_then_emptied_fact_first():
+    from airstar.sources import jdbc
+
+    conn = _Recorder()
+    jdbc.prepare_target(conn)
+    made = [s.split(" (")[0] for s in conn.sent]
+    assert made == [
+        "CREATE TABLE dim_city", "CREATE TABLE dim_time", "CREATE INDEX idx_time_date ON dim_time",
+        "CREATE TABLE fact_air_quality", "CREATE INDEX idx_fact_city ON fact_air_quality",
+        "CREATE INDEX idx_fact_time ON fact_air_quality",
+        "DELETE FROM fact_air_quality", "DELETE FROM dim_time", "DELETE FROM dim_city", "COMMIT"]
+    assert "observed_at TIMESTAMP WITH TIME ZONE NOT NULL" in conn.sent[3]
