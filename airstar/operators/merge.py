@@ -39,7 +39,7 @@ def winners(typed: DataFrame) -> DataFrame:
 
 def _write_version(rows: DataFrame, root: str) -> None:
     path = versions.new_version(root)
-    rows.repartition(PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
+    rows.hint("rebalance", F.col(PARTITION)).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
     versions.publish(rows.sparkSession, root, path)
 
 
@@ -133,7 +133,7 @@ def merge_into_store(spark: SparkSession, store_root: str, batch: DataFrame, wor
     (
         staged.filter(F.col("action").isin("insert", "replace"))
         .select(*WINNER_COLUMNS, PARTITION)
-        .repartition(PARTITION)
+        .hint("rebalance", F.col(PARTITION))
         .write.mode("append")
         .partitionBy(PARTITION)
         .parquet(store_path)
