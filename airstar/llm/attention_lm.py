@@ -50,47 +50,51 @@ def _first_weights(seed: int, frequency: np.ndarray) -> dict[str, np.ndarray]:
     """Small random weights; the biases make the model a unigram model of the places."""
     draw = np.random.default_rng(seed)
     normal = lambda *shape: (draw.standard_normal(shape) / np.sqrt(shape[-2] if len(shape) > 1 else 1)).astype("f4")
-    share = (frequency + 0.5).reshape(CLASSES, CLASS)
-    weights = {name: normal(WIDTH, WIDTH) for name in ("query", "key", "value")}
-    weights |= {
+    share = ((frequency + 0.5) / (frequency + 0.5).sum()).reshape(CLASSES, CLASS)
+    group = share.sum(axis=1)
+    return {
         "embed": draw.standard_normal((CLASSES * CLASS + 1, WIDTH)).astype("f4") * 0.3,
         "position": draw.standard_normal((CONTEXT, WIDTH)).astype("f4") * 0.05,
+        "project": normal(WIDTH, 3 * WIDTH),  # to queries, keys and values
         "inner": normal(WIDTH, 2 * WIDTH),
         "outer": normal(2 * WIDTH, WIDTH) * 0.3,
         "classes": normal(WIDTH, CLASSES) * 0.1,
-        "class_bias": np.log(share.sum(axis=1)).astype("f4"),
+        "class_bias": np.log(group).astype("f4"),
         "members": normal(CLASSES, WIDTH, CLASS) * 0.1,
-        "member_bias": np.log(share).astype("f4"),
+        "member_bias": np.log(share / group[:, None]).astype("f4"),
     }
-    return weights
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=-1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=-1, keepdims=True)
-    return logits
+def _exp(logits: np.ndarray) -> np.ndarray:
+    """The exponential, in place, kept within what 32 bits hold; far cheaper than taking out each
+    row's greatest value, and equal to it for logits between -80 and 80."""
+    return np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
 
 
-def _attend(w: dict[str, np.ndarray], ids: np.ndarray) -> dict[str, np.ndarray]:
-    """All intermediate values for windows of places, shape (windows, positions)."""
-    length = ids.shape[1]
-    x = w["embed"][ids] + w["position"][:length]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    scores = q @ k.transpose(0, 2, 1)
-    scores *= np.float32(WIDTH**-0.5)
-    scores += np.triu(np.full((length, length), -1e9, "f4"), 1)
-    attention = _softmax(scores)
-    h = x + attention @ v
-    inner = np.maximum(h @ w["inner"], 0)
-    return {"x": x, "q": q, "k": k, "v": v, "attention": attention, "h": h, "inner": inner, "out": h + inner @ w["outer"]}
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, as a product, which is faster for short rows."""
+    return values @ np.ones(values.shape[-1], values.dtype)
 
 
-def _log_shares(logits: np.ndarray, at: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Log of the softmax at one place of each row."""
-    logits -= logits.max(axis=1, keepdims=True)
-    chosen = logits[at]
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+def _attend(w: dict[str, np.ndarray], ids: np.ndarray) -> dict[str, np.ndarray]:
+    """All intermediate values for windows of places, shape (windows, positions)."""
+    number, length = ids.shape
+    x = w["embed"].take(ids, axis=0)
+    x += w["position"][:length]
+    # one large product is faster than one for each window
+    q, k, v = np.split((x.reshape(-1, WIDTH) @ w["project"]).reshape(number, length, -1), 3, axis=2)
+    attention = q @ k.transpose(0, 2, 1)
+    attention *= np.float32(WIDTH**-0.5)
+    _exp(attention)
+    attention *= np.tri(length, dtype="f4")
+    attention /= _row_sums(attention)[..., None]
+    h = attention @ v
+    h += x
+    inner = h.reshape(-1, WIDTH) @ w["inner"]
+    np.maximum(inner, 0, out=inner)
+    out = (inner @ w["outer"]).reshape(h.shape)
+    out += h
+    return {"x": x, "q": q, "k": k, "v": v, "attention": attention, "h": h, "inner": inner, "out": out}
 
 
 def _predict(w: dict[str, np.ndarray], z: np.ndarray, target: np.ndarray, grads: dict[str, np.ndarray] | None = None):
@@ -98,29 +102,29 @@ def _predict(w: dict[str, np.ndarray], z: np.ndarray, target: np.ndarray, grads:
     group, member = target // CLASS, target % CLASS
 
     def step(z: np.ndarray, at: np.ndarray, weight: np.ndarray, bias: np.ndarray):
-        place, logits = (np.arange(len(z)), at), z @ weight + bias
-        logs = _log_shares(logits, place)
-        if grads is None:
-            return logs, None
-        logits /= logits.sum(axis=1, keepdims=True)
-        logits[place] -= 1
-        return logs, logits
+        logits = z @ weight
+        logits += bias
+        place = np.arange(len(z)), at
+        logs = logits[place]
+        total = _row_sums(_exp(logits))
+        if grads is not None:
+            logits /= total[:, None]
+            logits[place] -= 1
+        return logs - np.log(total), logits
 
     logs, error = step(z, group, w["classes"], w["class_bias"])
     if grads is not None:
         grads["classes"], grads["class_bias"] = z.T @ error, error.sum(axis=0)
         back = error @ w["classes"].T
-    order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        own = order[bounds[c] : bounds[c + 1]]
-        if not len(own):
-            continue
+    order = np.argsort(group.astype(np.uint8), kind="stable")  # of small integers: a radix sort
+    bounds = np.cumsum(np.bincount(group, minlength=CLASSES))
+    z, member = z.take(order, axis=0), member[order]
+    for c, own in enumerate(map(slice, [0, *bounds[:-1]], bounds)):
         more, error = step(z[own], member[own], w["members"][c], w["member_bias"][c])
-        logs[own] += more
+        logs[order[own]] += more
         if grads is not None:
             grads["members"][c], grads["member_bias"][c] = z[own].T @ error, error.sum(axis=0)
-            back[own] += error @ w["members"][c].T
+            back[order[own]] += error @ w["members"][c].T
     return (logs, back) if grads is not None else logs
 
 
@@ -131,18 +135,16 @@ def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, target: np.ndarray) ->
     flat = lambda a: a.reshape(-1, a.shape[-1])
     logs, back = _predict(w, flat(s["out"]), target.ravel(), g)
     out = back.reshape(s["out"].shape)
-    g["outer"] = flat(s["inner"]).T @ flat(out)
-    inner = (out @ w["outer"].T) * (s["inner"] > 0)
+    g["outer"] = s["inner"].T @ flat(out)
+    inner = (out @ w["outer"].T) * (s["inner"].reshape(*ids.shape, -1) > 0)
     g["inner"] = flat(s["h"]).T @ flat(inner)
     h = out + inner @ w["inner"].T
     value = s["attention"].transpose(0, 2, 1) @ h
     share = h @ s["v"].transpose(0, 2, 1)
     scores = s["attention"] * (share - (share * s["attention"]).sum(axis=-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-    query, key = scores @ s["k"], scores.transpose(0, 2, 1) @ s["q"]
-    x = h.copy()
-    for name, part in (("query", query), ("key", key), ("value", value)):
-        g[name] = flat(s["x"]).T @ flat(part)
-        x += part @ w[name].T
+    parts = np.concatenate([scores @ s["k"], scores.transpose(0, 2, 1) @ s["q"], value], axis=2)
+    g["project"] = flat(s["x"]).T @ flat(parts)
+    x = h + parts @ w["project"].T
     g["position"][: ids.shape[1]] = x.sum(axis=0)
     np.add.at(g["embed"], ids.ravel(), flat(x))
     return -float(logs.mean()), {name: value / target.size for name, value in g.items()}
