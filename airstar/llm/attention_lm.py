@@ -28,7 +28,7 @@ from airstar.llm.words import Words, slices, words
 SAMPLE_TEXTS, SAMPLE_CHARS = 1_500, 2_000
 #: A word is frequent if it makes up at least one in so many of all tokens. There are at most that
 #: many frequent words, so their counts can go to every task; the others' are joined.
-FREQUENT = 200_000
+FREQUENT = 1_000_000
 #: Positions that attention spans, and how many of a window's last positions it scores. Windows
 #: overlap by the difference, so all but a text's first tokens have at least that much context.
 CONTEXT, STRIDE = 24, 20
@@ -58,10 +58,11 @@ def _first_weights(seed: int, frequency: np.ndarray) -> dict[str, np.ndarray]:
         "project": normal(WIDTH, 3 * WIDTH),  # to queries, keys and values
         "inner": normal(WIDTH, 2 * WIDTH),
         "outer": normal(2 * WIDTH, WIDTH) * 0.3,
-        "classes": normal(WIDTH, CLASSES) * 0.1,
-        "class_bias": np.log(group).astype("f4"),
-        "members": normal(CLASSES, WIDTH, CLASS) * 0.1,
-        "member_bias": np.log(share / group[:, None]).astype("f4"),
+        # the last row is added whatever the input
+        "classes": np.vstack([normal(WIDTH, CLASSES) * 0.1, np.log(group)]).astype("f4"),
+        "members": np.concatenate(
+            [normal(CLASSES, WIDTH, CLASS) * 0.1, np.log(share / group[:, None])[:, None]], axis=1
+        ).astype("f4"),
     }
 
 
@@ -76,20 +77,21 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return values @ np.ones(values.shape[-1], values.dtype)
 
 
-def _attend(w: dict[str, np.ndarray], ids: np.ndarray) -> dict[str, np.ndarray]:
-    """All intermediate values for windows of places, shape (windows, positions)."""
+def _attend(w: dict[str, np.ndarray], ids: np.ndarray, first: int = 0) -> dict[str, np.ndarray]:
+    """All intermediate values for windows of places, shape (windows, positions); positions before
+    ``first`` are context only."""
     number, length = ids.shape
     x = w["embed"].take(ids, axis=0)
     x += w["position"][:length]
     # one large product is faster than one for each window
     q, k, v = np.split((x.reshape(-1, WIDTH) @ w["project"]).reshape(number, length, -1), 3, axis=2)
-    attention = q @ k.transpose(0, 2, 1)
+    attention = q[:, first:] @ k.transpose(0, 2, 1)
     attention *= np.float32(WIDTH**-0.5)
     _exp(attention)
-    attention *= np.tri(length, dtype="f4")
+    attention *= np.tri(length, dtype="f4")[first:]
     attention /= _row_sums(attention)[..., None]
     h = attention @ v
-    h += x
+    h += x[:, first:]
     inner = h.reshape(-1, WIDTH) @ w["inner"]
     np.maximum(inner, 0, out=inner)
     out = (inner @ w["outer"]).reshape(h.shape)
@@ -101,9 +103,8 @@ def _predict(w: dict[str, np.ndarray], z: np.ndarray, target: np.ndarray, grads:
     """Natural log probability of each target place; with ``grads``, also the gradient in ``z``."""
     group, member = target // CLASS, target % CLASS
 
-    def step(z: np.ndarray, at: np.ndarray, weight: np.ndarray, bias: np.ndarray):
+    def step(z: np.ndarray, at: np.ndarray, weight: np.ndarray):
         logits = z @ weight
-        logits += bias
         place = np.arange(len(z)), at
         logs = logits[place]
         total = _row_sums(_exp(logits))
@@ -112,19 +113,20 @@ def _predict(w: dict[str, np.ndarray], z: np.ndarray, target: np.ndarray, grads:
             logits[place] -= 1
         return logs - np.log(total), logits
 
-    logs, error = step(z, group, w["classes"], w["class_bias"])
+    z = np.column_stack([z, np.ones(len(z), z.dtype)])
+    logs, error = step(z, group, w["classes"])
     if grads is not None:
-        grads["classes"], grads["class_bias"] = z.T @ error, error.sum(axis=0)
-        back = error @ w["classes"].T
+        grads["classes"] = z.T @ error
+        back = error @ w["classes"][:-1].T
     order = np.argsort(group.astype(np.uint8), kind="stable")  # of small integers: a radix sort
     bounds = np.cumsum(np.bincount(group, minlength=CLASSES))
     z, member = z.take(order, axis=0), member[order]
     for c, own in enumerate(map(slice, [0, *bounds[:-1]], bounds)):
-        more, error = step(z[own], member[own], w["members"][c], w["member_bias"][c])
+        more, error = step(z[own], member[own], w["members"][c])
         logs[order[own]] += more
         if grads is not None:
-            grads["members"][c], grads["member_bias"][c] = z[own].T @ error, error.sum(axis=0)
-            back[order[own]] += error @ w["members"][c].T
+            grads["members"][c] = z[own].T @ error
+            back[order[own]] += error @ w["members"][c, :-1].T
     return (logs, back) if grads is not None else logs
 
 
@@ -201,14 +203,17 @@ def score_ids(model: AttentionModel, ids: np.ndarray, counts: np.ndarray, most:
     total = np.zeros(len(counts))
     rare = np.bincount(np.repeat(np.arange(len(counts)), counts), model.rare_log[ids], len(counts))
     length = np.minimum(steps[text] - nth * STRIDE, CONTEXT)
-    for at in np.array_split(np.argsort(-length, kind="stable"), -(-len(text) // most)):
-        span = np.arange(length[at].max())
-        where = (begin[text[at]] + nth[at] * STRIDE)[:, None] + span
-        inside = span < length[at][:, None]
-        scored = inside & ((nth[at] == 0)[:, None] | (span >= CONTEXT - STRIDE))
-        out = _attend(model.weights, place[np.where(inside, where, begin[text[at]][:, None])])["out"]
-        logs = _predict(model.weights, out[scored], place[where[scored] + 1])
-        total += np.bincount(np.broadcast_to(text[at][:, None], scored.shape)[scored], logs, len(counts))
+    opening, later = np.flatnonzero(nth == 0), np.flatnonzero(nth)
+    for windows, first in ((opening, 0), (later, CONTEXT - STRIDE)):
+        windows = windows[np.argsort(-length[windows], kind="stable")]
+        for at in np.split(windows, range(most, len(windows), most)) if len(windows) else []:
+            span = np.arange(length[at[0]])
+            where = (begin[text[at]] + nth[at] * STRIDE)[:, None] + span
+            inside = span < length[at][:, None]
+            out = _attend(model.weights, place[np.where(inside, where, begin[text[at]][:, None])], first)["out"]
+            scored = inside[:, first:]
+            logs = _predict(model.weights, out[scored], place[where[:, first:][scored] + 1])
+            total += np.bincount(np.repeat(text[at], scored.sum(axis=1)), logs, len(counts))
     return (total + rare) / np.log(10)
 
 
@@ -284,23 +289,24 @@ def score_texts(
         learned.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words"
     )
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where(F.col("n") * FREQUENT >= tokens).toArrow().combine_chunks()
-    known = (frequent["word"].to_pylist(), frequent["n"].to_pylist())
+    often = F.col("n") * FREQUENT >= tokens
+    frequent = counts.where(often).toArrow()
+    known = tuple(pa.concat_arrays(frequent[name].chunks or [pa.array([], frequent[name].type)]) for name in ("word", "n"))
     shared = docs.sparkSession.sparkContext.broadcast((known, train(learned, counts, tokenizer_path)))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (names, numbers), model = shared.value
-        frequent, number = pa.array(names, pa.string()), np.array([*numbers, 0], np.int64)
+        (frequent, numbers), model = shared.value
+        number = np.append(numbers.to_numpy(), 0)
         subwords = encoder(tokenizer_path)
-        end = number[names.index(END)] if END in names else 0
+        end = number[pc.index(frequent, END).as_py()]  # the last, 0, if there is none
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text"):
                 found = words(_lower(part["text"]))
-                at = pc.fill_null(pc.index_in(found.distinct, frequent), len(names)).to_numpy(zero_copy_only=False)
+                at = pc.fill_null(pc.index_in(found.distinct, frequent), len(frequent)).to_numpy(zero_copy_only=False)
                 n = number[at][found.index]
                 per_row = lambda values: np.bincount(found.row, values, found.rows)
-                rare = at[found.index] == len(names)
+                rare = at[found.index] == len(frequent)
                 key, repeats = np.unique(found.row[rare] * len(found.distinct) + found.index[rare], return_counts=True)
                 size = max(1, len(found.distinct))
                 offsets = np.searchsorted(key // size, np.arange(found.rows + 1)).astype(np.int32)
@@ -325,7 +331,7 @@ def score_texts(
     )
     scored = stage(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.explode(F.arrays_zip("rare", "repeats")).alias("x")).select("row", "x.rare", "x.repeats")
-    others = counts.where(F.col("n") * FREQUENT < tokens)
+    others = counts.where(~often)
     more = (
         rare.join(others.hint("merge"), rare.rare == others.word)
         .groupBy("row")
