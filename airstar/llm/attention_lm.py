@@ -289,7 +289,7 @@ def score_texts(
         learned.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words"
     )
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    often = F.col("n") * FREQUENT >= tokens
+    often = (F.col("n") * FREQUENT >= tokens) | (F.col("word") == END)
     frequent = counts.where(often).toArrow()
     known = tuple(pa.concat_arrays(frequent[name].chunks or [pa.array([], frequent[name].type)]) for name in ("word", "n"))
     shared = docs.sparkSession.sparkContext.broadcast((known, train(learned, counts, tokenizer_path)))
