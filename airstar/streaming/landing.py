@@ -11,7 +11,7 @@ copies arrive in different batches.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,18 +32,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by batches before ``batch_id`` below ``path`` (``batch=<id>`` folders)."""
+def earlier_calls(spark: SparkSession, store_root: str, batch_id: int, run_dates: list[date]) -> DataFrame:
+    """Ids of calls of ``run_dates`` that batches before ``batch_id`` processed.
+
+    Copies of a call share its run date, so files of batches of other dates are skipped by their
+    statistics and a batch's work does not grow with the store's age. Calls stored without a run
+    date always count.
+    """
+    path = f"{store_root}/{CALLS_DIR}"
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    return df.filter(F.col("batch") < batch_id).drop("batch", "attempt").distinct()
+        return spark.createDataFrame([], "call_id bigint")
+    calls = spark.read.schema("call_id bigint, run_date date").parquet(path)
+    own = F.col("run_date").isin(run_dates) | F.col("run_date").isNull()
+    return calls.filter((F.col("batch") < batch_id) & own).select("call_id")
 
 
 def land_batch(batch: DataFrame, batch_id: int, manifest: DataFrame, store_root: str) -> None:
     """Land one micro-batch of recorded calls into ``store_root`` (idempotent per batch id)."""
     spark = batch.sparkSession
-    seen = _earlier(spark, f"{store_root}/{CALLS_DIR}", batch_id, "call_id bigint")
+    # at most one a calendar day
+    run_dates = [r.run_date for r in batch.select("run_date").distinct().collect()]
+    seen = earlier_calls(spark, store_root, batch_id, run_dates)
     calls = I.distinct_calls(batch).join(seen, "call_id", "left_anti")
     pending = I.skip_landed(calls, manifest).persist()
     try:
@@ -55,7 +64,7 @@ def land_batch(batch: DataFrame, batch_id: int, manifest: DataFrame, store_root:
         rows.write.mode("errorifexists").parquet(f"{store_root}/{ROWS_DIR}/{suffix}")
         entries.write.mode("errorifexists").parquet(f"{store_root}/{MANIFEST_DIR}/{suffix}")
         # Written last: a batch counts as processed only once its rows and entries exist.
-        calls.select("call_id").write.mode("errorifexists").parquet(
+        calls.select("call_id", "run_date").write.mode("errorifexists").parquet(
             f"{store_root}/{CALLS_DIR}/{suffix}")
     finally:
         pending.unpersist()

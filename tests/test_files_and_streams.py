@@ -101,6 +101,20 @@ def test_a_replayed_batch_lands_once(spark, tmp_path):
     assert [(r.city, r.n_rows) for r in landing.landed_manifest(spark, str(tmp_path)).collect()] == [("Alba", 1)]
 
 
+def test_earlier_calls_of_a_batchs_run_dates(spark, tmp_path):
+    from airstar.streaming import landing
+
+    store, calls = str(tmp_path), f"{tmp_path}/{landing.CALLS_DIR}"
+    assert landing.earlier_calls(spark, store, 3, [date(2024, 1, 5)]).count() == 0
+    dated = spark.createDataFrame([(1, date(2024, 1, 5)), (2, date(2024, 1, 6))], "call_id bigint, run_date date")
+    dated.write.parquet(f"{calls}/batch=0/attempt=a")
+    dated.select("call_id").filter("call_id = 2").write.parquet(f"{calls}/batch=1/attempt=a")
+    dated.write.parquet(f"{calls}/batch=3/attempt=a")
+    found = lambda *dates: sorted(r.call_id for r in landing.earlier_calls(spark, store, 3, list(dates)).collect())
+    assert found(date(2024, 1, 5)) == [1, 2]  # the second is stored without its date
+    assert found() == [2]
+
+
 def test_windows_show_open_hours_and_ignore_rows_beyond_the_bound(spark, tmp_path):
     from airstar.streaming import latest
 
