@@ -5,18 +5,20 @@ vector for each position, from which the next id is predicted in two steps: its
 then its place in the class. Ids outside the classes share one place there and are told apart by
 their counts in the corpus. All arithmetic is numpy's, on the cores that Spark gives its tasks.
 
-Word and subword counts cover every training text. Only the weights are fitted to a bounded
-sample, starting from the corpus counts.
+Word and subword counts cover every training text, and so do the weights: they start from the
+counts and are fitted in rounds. In each round every task fits them to its own share of the whole
+texts, and the mean of what the tasks found is where the next round begins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,13 @@ from airstar.llm.staging import stage
 from airstar.llm.tokens import SubwordEncoder, encoder, ragged
 from airstar.llm.words import Words, slices, words
 
-#: Texts in the sample that the weights are fitted to, and characters taken of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 1_500, 2_000
+#: Rounds of training, and subwords that the model learns from at least: a corpus of fewer is gone
+#: through several times, at most once a round.
+ROUNDS, LEARNED = 8, 4_000_000
+#: Subwords for each task of a round. A task returns all weights, so it should have work for them.
+TASK_SUBWORDS = 1_000_000
+#: Weights that are averaged together.
+CHUNK = 1 << 14
 #: A word is frequent if it makes up at least one in so many of all tokens. There are at most that
 #: many frequent words, so their counts can go to every task; the others' are joined.
 FREQUENT = 1_000_000
@@ -152,28 +159,81 @@ def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, target: np.ndarray) ->
     return -float(logs.mean()), {name: value / target.size for name, value in g.items()}
 
 
-def fit(place: np.ndarray, frequency: np.ndarray, epochs: int = 4, seed: int = 5, batch: int = 128) -> dict[str, np.ndarray]:
-    """Fit the weights to a stream of places by Adam; ``frequency`` counts places in the corpus."""
-    w = _first_weights(seed, frequency)
-    windows = (len(place) - 1) // CONTEXT
-    if windows < 1:
-        return w
-    ids = place[: windows * CONTEXT].reshape(windows, CONTEXT)
-    target = place[1 : windows * CONTEXT + 1].reshape(windows, CONTEXT)
-    target = np.minimum(target, CLASSES * CLASS - 1)
+def _windows(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stream of places as windows, and the place after each; the last window may overlap."""
+    length = min(CONTEXT, len(place) - 1)
+    start = np.minimum(np.arange(0, len(place) - 1, CONTEXT), len(place) - 1 - length)
+    at = start[:, None] + np.arange(length)
+    return place[at], np.minimum(place[at + 1], CLASSES * CLASS - 1)
+
+
+def fit(w: dict[str, np.ndarray], streams: Iterable[np.ndarray], rate: float, seed: int = 5, batch: int = 128) -> int:
+    """Fit the weights in place to streams of places by Adam; returns the number of windows."""
     mean, square = ({name: np.zeros_like(v) for name, v in w.items()} for _ in range(2))
-    draw, step, steps = np.random.default_rng(seed), 0, epochs * -(-windows // batch)
-    for _ in range(epochs):
-        order = draw.permutation(windows)
-        for at in range(0, windows, batch):
+    draw, step, seen = np.random.default_rng(seed), 0, 0
+    for stream in streams:
+        ids, target = _windows(stream)
+        order = draw.permutation(len(ids))
+        seen += len(ids)
+        for at in range(0, len(ids), batch):
             own = order[at : at + batch]
             _, g = _gradients(w, ids[own], target[own])
             step += 1
-            rate = 0.01 * min(1, step / 50) * (1 - 0.9 * step / steps)
+            now = np.float32(rate * min(1, step / 20))
             for name, value in w.items():
                 mean[name] += 0.1 * (g[name] - mean[name])
                 square[name] += 0.01 * (g[name] ** 2 - square[name])
-                value -= np.float32(rate) * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+                value -= now * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+    return seen
+
+
+def _mean_weights(parts: pa.Table) -> pa.Table:
+    """The mean of one chunk of weights over all tasks, by the windows that each has seen."""
+    parts = parts.sort_by("task")
+    values = np.stack([np.frombuffer(v, "f4") for v in parts["weights"].to_pylist()])
+    mean = np.average(values, axis=0, weights=parts["seen"].to_numpy()).astype("f4")
+    return pa.table({"chunk": parts["chunk"][:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+
+
+def fit_in_rounds(
+    texts: DataFrame, w: dict[str, np.ndarray], place: np.ndarray, subwords: int, tokenizer_path: str
+) -> dict[str, np.ndarray]:
+    """Fit the weights to all of ``texts``, which have about so many ``subwords``.
+
+    Texts are told apart by a hash and each is used equally often. The result depends on how the
+    table is split into tasks, as their means do.
+    """
+    passes = next(p for p in (1, 2, 4, ROUNDS) if p == ROUNDS or p * subwords >= LEARNED)
+    shares = ROUNDS // passes
+    tasks = max(1, subwords // shares // TASK_SUBWORDS)
+    spark = texts.sparkSession
+    for turn in range(ROUNDS):
+        shared = spark.sparkContext.broadcast((w, place))
+        rate = 0.01 * (1 - 0.9 * turn / ROUNDS)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate, turn=turn) -> Iterator[pa.RecordBatch]:
+            start, place = shared.value
+            own = {name: value.copy() for name, value in start.items()}
+            encode = encoder(tokenizer_path)
+            parts = (part for batch in batches for part in slices(batch, "text") if len(part))
+            seen = fit(own, (place[_text_ids(words(_lower(p["text"])), encode, len(place) - 2)[0]] for p in parts), rate, turn)
+            if seen:
+                flat = np.concatenate([value.ravel() for value in own.values()])
+                chunks = [flat[at : at + CHUNK].tobytes() for at in range(0, len(flat), CHUNK)]
+                same = lambda value: pa.array([value] * len(chunks), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(chunks)), pa.int64()), same(TaskContext.get().partitionId()), same(seen), pa.array(chunks, pa.binary())],
+                    ["chunk", "task", "seen", "weights"],
+                )
+
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == turn % shares).coalesce(tasks)
+        fitted = share.mapInArrow(run, "chunk long, task long, seen long, weights binary")
+        found = fitted.groupBy("chunk").applyInArrow(_mean_weights, "chunk long, weights binary").collect()
+        if found:
+            flat = np.frombuffer(b"".join(r.weights for r in sorted(found, key=lambda r: r.chunk)), "f4")
+            ends = np.cumsum([value.size for value in w.values()])[:-1]
+            w = {name: v.reshape(w[name].shape) for name, v in zip(w, np.split(flat, ends), strict=True)}
+        shared.unpersist()
     return w
 
 
@@ -233,7 +293,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(texts: DataFrame, counts: DataFrame, tokenizer_path: str) -> AttentionModel:
-    """Fit a model to a sample of ``texts``; ``counts`` holds the words of all of them."""
+    """Fit a model to all of ``texts``; ``counts`` holds their words."""
 
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = encoder(tokenizer_path)
@@ -244,8 +304,7 @@ def train(texts: DataFrame, counts: DataFrame, tokenizer_path: str) -> Attention
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen])], ["id", "n"])
 
-    subwords = encoder(tokenizer_path)
-    size = subwords.tokenizer.get_vocab_size()
+    size = encoder(tokenizer_path).tokenizer.get_vocab_size()
     corpus = np.zeros(size + 2, np.int64)
     of_ids = counts.where(F.col("word") != END).mapInArrow(count_ids, "id long, n long")
     for row in of_ids.groupBy("id").agg(F.sum("n").alias("n")).collect():  # at most one per id of the vocabulary
@@ -263,13 +322,8 @@ def train(texts: DataFrame, counts: DataFrame, tokenizer_path: str) -> Attention
     rare_log[: size + 1][rare] = np.log((corpus[: size + 1][rare] + 1) / (corpus[: size + 1][rare] + 1).sum())
     frequency = np.bincount(place[:-1], corpus[:-1], places)
 
-    # the sample's bound is found first, so that only its own texts go to the driver
-    hashed = texts.where(F.col("text").isNotNull()).withColumn("hash", F.xxhash64("text"))
-    last = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_TEXTS).agg(F.max("hash")).first()[0]
-    chosen = hashed.where(F.col("hash") <= F.lit(last).cast("long"))
-    sample = chosen.groupBy("hash").agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text")).orderBy("hash").collect()
-    ids, _ = _text_ids(words(_lower(pa.array([r.text for r in sample], pa.string()))), subwords, size)
-    return AttentionModel(fit(place[ids], frequency), place, rare_log, size)
+    weights = fit_in_rounds(texts, _first_weights(5, frequency), place, int(corpus.sum()), tokenizer_path)
+    return AttentionModel(weights, place, rare_log, size)
 
 
 def score_texts(
