@@ -1,18 +1,18 @@
 """Personal data, and the words that give it away.
 
-E-mail addresses, IP addresses, payment cards and phone numbers are found by their form. Words
-near one can reveal it as surely as the thing itself. How much a word tells is estimated over the
-corpus: the information it gives about an entity (pointwise mutual information) as a share of all
-there is to know about that entity. Words above a threshold are reported too, to be generalised or
-removed with it.
+E-mail addresses, IP addresses, payment cards and phone numbers are found by their form. Words of
+the same documents can reveal one as surely as the thing itself. How much a word tells is estimated
+over the corpus: the information it gives about an entity (pointwise mutual information) as a share
+of all there is to know about that entity. Words above a threshold are reported too, wherever they
+stand, to be generalised or removed with it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstar.llm.spans import CONTEXT, by_document, find, replace_spans
+from airstar.llm.spans import by_document, find, replace_spans
 from airstar.llm.staging import stage
 
 _LOCAL = "A-Za-z0-9._%+-"
@@ -25,8 +25,11 @@ BASE_KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
+#: So many disclosing words are sent to every task; more are joined.
+SENT_WORDS = 100_000
 KINDS = [*BASE_KINDS, TERM]
-_BREAK = r"[\x20\x09-\x0D]"
+#: A word, or an e-mail address, whose letters are not words.
+_WORD = rf"(?<![{_LOCAL}])[{_LOCAL}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++|\p{{L}}++"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
@@ -49,23 +52,14 @@ def _valid() -> Column:
     )
 
 
-def _near(side: str, begin: Column) -> Column:
-    """Whole words in the text ``side`` of an entity, with their places.
-
-    ``begin`` is where that stretch of text begins. Parts that touch the entity or may be cut off
-    at the far end are left out.
-    """
-    parts = F.split(F.col(side), _BREAK, -1)
-    cut = (F.length(side) == CONTEXT).cast("int")
-    first, last = (cut, F.lit(1)) if side == "before" else (F.lit(1), cut)
-    offset = lambda i: F.aggregate(F.slice(parts, 1, i), F.lit(0), lambda a, p: a + F.length(p) + 1)
-    words = F.transform(
-        parts,
-        lambda p, i: F.struct(
-            F.regexp_extract(p, r"^\p{L}+", 0).alias("value"), (begin + offset(i)).cast("long").alias("start"), i.alias("i")
-        ),
-    )
-    return F.filter(words, lambda w: (w["i"] >= first) & (w["i"] < F.size(parts) - last) & (w["value"] != ""))
+def _placed_words(texts: DataFrame) -> DataFrame:
+    """Every word of each ``row``'s ``content`` in lower case, with its ``start`` and ``end``."""
+    gaps = F.transform(F.split("content", _WORD, -1), F.length)
+    parts = F.arrays_zip(F.regexp_extract_all("content", F.lit(_WORD), 0).alias("value"), gaps.alias("gap"))
+    words = texts.select("row", F.posexplode(parts).alias("nth", "w")).select("row", "nth", "w.*").where("value IS NOT NULL")
+    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row").orderBy("nth"))
+    placed = words.withColumn("end", end).where(~F.contains("value", F.lit("@")))
+    return placed.select("row", F.lower("value").alias("word"), (F.col("end") - F.length("value")).alias("start"), "end")
 
 
 def find_personal_data(
@@ -75,39 +69,41 @@ def find_personal_data(
 
     Returns one row per input row: ``id_col`` and ``spans``, an array in order of place whose
     elements have ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``disclosure``
-    (1 for an entity itself). A word is reported as ``term`` where it stands within 48 characters
-    of an entity, does so in ``min_documents`` documents, and gives ``threshold`` of the
-    information that identifies the entity. A null or empty text has no spans.
+    (1 for an entity itself). A word is reported as ``term`` wherever it stands, also in texts
+    without an entity, if it shares ``min_documents`` documents with an entity and gives
+    ``threshold`` of the information that identifies it. A null or empty text has no spans.
     """
-    found, matches = find(docs, BASE_KINDS, id_col, text_col)
+    content = F.coalesce(F.col(text_col), F.lit("")).alias("content")
+    found, matches = find(docs, BASE_KINDS, id_col, text_col, content)
     entities = stage(matches.where(_valid()), "entities")
-    before = _near("before", F.col("start") - F.length("before"))
-    near = stage(
-        entities.select("row", F.xxhash64("kind", "value").alias("entity"), F.explode(F.concat(before, _near("after", F.col("end")))).alias("w"))
-        .select("row", "entity", F.lower("w.value").alias("word"), "w.start", (F.col("w.start") + F.length("w.value")).alias("end"))
-        .distinct(),
-        "near",
-    )
-
-    letters = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(r"(?<!\p{L})\p{L}+"), 0)
-    everywhere = docs.select(F.explode(letters).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    held = entities.select("row", F.xxhash64("kind", "value").alias("entity")).distinct()
+    n_entity = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_documents)
+
+    # all counts are of documents, so a word's repeats in one text don't matter
+    plain = F.filter(F.regexp_extract_all("content", F.lit(_WORD), 0), lambda w: ~F.contains(w, F.lit("@")))
+    distinct = F.explode(F.array_distinct(F.transform(plain, F.lower))).alias("word")
+    words = found.select("row", distinct)
+    everywhere = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     n_docs = F.lit(float(max(2, found.count())))
-    n_entity = (
-        entities.select("row", F.xxhash64("kind", "value").alias("entity")).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    )
-    together = near.select("row", "entity", "word").distinct().groupBy("entity", "word").agg(F.count(F.lit(1)).alias("n"))
-    shared = together.where(F.col("n") >= min_documents)
+    repeated = held.join(n_entity, "entity").select("row", "entity")
+    together = found.join(repeated.hint("merge"), "row").select("entity", distinct).groupBy("entity", "word")
+    shared = together.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
     # information of the word about the entity, log(n * docs / (n_word * n_entity)), over log(docs / n_entity)
     disclosure = 1 + F.log(F.col("n") / F.greatest("n_word", "n")) / F.log(F.greatest(n_docs / F.col("n_entity"), F.lit(1.01)))
-    telling = (
+    telling = stage(
         shared.join(everywhere, "word")
         .join(n_entity, "entity")
-        .select("entity", "word", disclosure.alias("disclosure"))
+        .select("word", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= threshold)
+        .groupBy("word")
+        .agg(F.max("disclosure").alias("disclosure")),
+        "telling",
     )
-    terms = near.join(telling, ["entity", "word"]).groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    telling = F.broadcast(telling) if telling.count() <= SENT_WORDS else telling.hint("merge")
+    told = words.join(telling, "word").select("row").distinct()
+    terms = _placed_words(found.join(told.hint("merge"), "row").select("row", "content")).join(telling, "word")
     spans = entities.select("row", "start", "end", "kind", F.lit(1.0).alias("disclosure")).unionByName(
-        terms.withColumn("kind", F.lit(TERM))
+        terms.select("row", "start", "end", F.lit(TERM).alias("kind"), "disclosure")
     )
     return by_document(found, spans, id_col, KINDS)
 
