@@ -113,7 +113,8 @@ def _symbol_table(alphabet: list[int]) -> np.ndarray:
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> CrossParser:
     """Build one automaton per label from a bounded sample of labelled texts.
 
-    The sample is chosen by a hash of the text, so it is the same on every run. Rows whose text
+    The sample is chosen by a hash of the text, so it is the same on every run; copies and texts
+    with the same opening count once. Rows whose text
     or label is null are not used. Without any labelled text the parser knows no language.
     """
     labelled = docs.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")).where(
@@ -122,6 +123,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> C
     order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
     sample = (
         labelled.select("label", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .distinct()
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_TEXTS)
         .orderBy("label", "place")
