@@ -1,10 +1,9 @@
 """Dense positional ids (1..n in a given order) without a single-task window.
 
-A global ``row_number()`` moves every row into one task. Here rows are first grouped into
-coarse ordered buckets (an hour, a day, a first letter); each bucket's size is counted, the
-exclusive running total over the small table of bucket sizes gives each bucket's offset, and a
-``row_number`` inside the bucket completes the id. Only the bucket-size table, one row per
-bucket, is ever ordered as a whole; it is broadcast after a size check.
+A global ``row_number()`` moves every row into one task. Here the rows are written once, in order,
+over range partitions; a row's id is its place in its file plus the rows of the files before it.
+The file sizes, one row per file, are all that is ever ordered as a whole. What leads up to the
+rows runs once, and whoever reads the ids later starts from the written files.
 """
 
 from __future__ import annotations
@@ -13,39 +12,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from airstar.session import sized_broadcast
+from airstar.session import workspace
 
-_BUCKET = "_id_bucket"
-_OFFSET = "_id_offset"
+_PART = "_id_part"
 
 
-def positional_ids(
-    df: DataFrame,
-    id_col: str,
-    order: Sequence[Column],
-    bucket: Column,
-    bucket_order: Column | None = None,
-) -> DataFrame:
+def positional_ids(df: DataFrame, id_col: str, order: Sequence[Column]) -> DataFrame:
     """Add ``id_col`` numbering the rows of ``df`` 1..n in ``order``.
 
-    ``order`` must be total (no two rows equal on it), so ids are the same on every run and
-    under any partitioning. ``bucket`` must be monotone in ``order``: every row of a lower
-    bucket comes before every row of a higher one, with ``bucket_order`` (default ascending,
-    nulls last) ordering the buckets.
+    Ids are the same on every run and under any partitioning if ``order`` is total; rows equal on
+    it are numbered in any order. Each task's rows go to one file, so no key may hold more rows
+    than a task can sort; add further columns to ``order`` where one might.
     """
-    keyed = df.withColumn(_BUCKET, bucket)
-    b_order = bucket_order if bucket_order is not None else F.col(_BUCKET).asc_nulls_last()
-    sizes = keyed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(b_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        F.col(_BUCKET).alias("_id_bucket_key"),
-        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias(_OFFSET),
+    path = workspace(df.sparkSession, "numbered")
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.withColumn(_PART, F.spark_partition_id()).write.option("maxRecordsPerFile", 0).parquet(path)
+    schema = T.StructType([*df.schema.fields, T.StructField(_PART, T.IntegerType())])
+    stored = df.sparkSession.read.schema(schema).parquet(path)
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n")).select(
+        _PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    within = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
-    numbered = keyed.withColumn("_id_pos", within).join(
-        sized_broadcast(offsets), F.col(_BUCKET).eqNullSafe(F.col("_id_bucket_key")), "left"
-    )
-    return numbered.withColumn(id_col, F.col(_OFFSET) + F.col("_id_pos")).drop(
-        _BUCKET, "_id_bucket_key", _OFFSET, "_id_pos"
+    placed = stored.select("*", F.col("_metadata.row_index").alias("_row"))
+    return placed.join(F.broadcast(offsets), _PART).select(
+        *df.columns, (F.col("_offset") + F.col("_row") + 1).alias(id_col)
     )

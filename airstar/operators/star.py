@@ -2,8 +2,8 @@
 
 Ids are positions, reassigned on every build: an earlier hour or a new city shifts later ids.
 Both dimensions are small (cities; observed hours) and are joined to the fact by broadcast after
-a size check. No step moves the fact table into one task: its dense ids come from per-hour
-offsets plus a row number inside each hour (see ``operators.ids``).
+a size check. No step moves the fact table into one task: its dense ids are places in files written
+in order (see ``operators.ids``).
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ def dim_city(clean: DataFrame) -> DataFrame:
         pairs,
         "city_id",
         order=[F.col("city").asc(), F.col("country").asc_nulls_last()],
-        bucket=F.substring("city", 1, 1),
     )
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in DIM_CITY.fields])
 
@@ -39,7 +38,6 @@ def dim_time(clean: DataFrame) -> DataFrame:
         hours,
         "time_id",
         order=[F.col("full_datetime").asc_nulls_last()],
-        bucket=utc_date("full_datetime"),
     )
     dow = utc_day_of_week("full_datetime")
     attrs = numbered.select(
@@ -79,8 +77,7 @@ def fact_air_quality(clean: DataFrame, cities: DataFrame, times: DataFrame) -> D
     numbered = positional_ids(
         keyed,
         "fact_id",
-        order=[F.col("city_id").asc_nulls_last(), F.col("observed_at").asc_nulls_last()],
-        bucket=F.col("time_id"),
+        order=[F.col(c).asc_nulls_last() for c in ("time_id", "city_id", "observed_at")],
     )
     return numbered.select(*[F.col(f.name).cast(f.dataType) for f in FACT.fields])
 

@@ -153,7 +153,6 @@ def export_clean_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered = positional_ids(
         back, "seq",
         order=[F.col("datetime").asc_nulls_last(), F.col("city").asc()],
-        bucket=utc_date("datetime"),
     )
     return numbered.select(F.col("seq").cast("long"), *CLEAN_COLUMNS)
 

@@ -84,3 +84,28 @@ def test_star_joins_back_to_clean(spark, odd_dir):
     assert _bag(joined) == _bag(expected)
     ids = sorted(r.fact_id for r in fact.select("fact_id").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_ids_follow_the_order_over_many_files(spark):
+    """Numbered rows keep their order across files, with nulls last, and their input runs once."""
+    from airstar.operators.ids import positional_ids
+
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 3000, numPartitions=3).mapInArrow(counted, "id long")
+    keyed = rows.distinct().select(F.when(F.col("id") > 0, F.col("id") * 7919 % 3001).alias("k"), F.lit("x").alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = positional_ids(keyed, "n", [F.col("k").asc_nulls_last()])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert numbered.columns == ["k", "v", "n"]
+    got = [r.k for r in sorted(numbered.collect(), key=lambda r: r.n)]
+    assert got == sorted(k * 7919 % 3001 for k in range(1, 3000)) + [None]
+    assert sorted(r.n for r in numbered.collect()) == list(range(1, 3001))
+    assert len(numbered.inputFiles()) > 4 and runs.value == 3000
