@@ -18,6 +18,7 @@ from airstar.llm.personal_data import find_personal_data
 from airstar.llm.quality import score_quality
 from airstar.llm.secrets import BASE_KINDS as SECRET_KINDS
 from airstar.llm.secrets import find_secrets
+from airstar.llm.sharding import balanced_shards
 from airstar.llm.spans import listed, of_kinds
 
 
@@ -100,3 +101,11 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicate_nearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that each document is in."""
     return near_duplicates(documents(spark, tables_dir))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document in eight contiguous shards of nearly equal bytes."""
+    return balanced_shards(documents(spark, tables_dir), 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airstar.session import workspace
 
@@ -19,3 +20,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = workspace(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered_rows(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Store ``df`` with a number that tells its rows apart, repeated ones too.
+
+    Returns the stored table and the number's column, whose name ``df`` does not have. The numbers
+    are fixed once stored, so decisions made about rows can be joined back to them.
+    """
+    row, taken = "row", {c.lower() for c in df.columns}
+    while row in taken:
+        row += "_"
+    return stage(df.withColumn(row, F.monotonically_increasing_id()), name), row
