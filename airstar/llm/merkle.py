@@ -113,7 +113,7 @@ def prove(
         F.col(group_col).alias("of"), F.col(id_col).alias("id"), F.col(leaf_col).alias("digest"),
         F.struct(F.lit(0), *(F.col(c) for c in keep)).alias("kept"),
     )
-    placed = positional_ids(rows, "n", [F.col("of"), F.col("id"), F.col("digest")])
+    placed = positional_ids(stage(rows, "rows"), "n", [F.col("of"), F.col("id"), F.col("digest")])
     groups = placed.groupBy("of").agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("left"))
     groups = positional_ids(groups, "tree", [F.col("first")]).withColumnRenamed("of", "group")
     nodes = placed.join(groups, F.col("of").eqNullSafe(F.col("group"))).select(
