@@ -126,14 +126,12 @@ def first_words(text: Column, n: Column) -> Column:
 def apply_mix(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The mixed corpus with the columns of ``docs``: texts repeated and cut as ``mixed`` says.
 
-    Documents that the mix doesn't take are left out.
+    Documents that the mix doesn't take are left out. Ids must tell the rows apart.
     """
-    plan = mixed.select(F.col(id_col).alias("_id"), F.col("repeats").alias("_repeats"), F.col("part").alias("_part"))
-    copies = F.concat(F.array_repeat(F.lit(0).cast("long"), F.col("_repeats")), F.filter(F.array("_part"), lambda n: n > 0))
-    text = F.when(F.col("_cut") == 0, F.col(text_col)).otherwise(first_words(F.col(text_col), F.col("_cut")))
-    return (
-        docs.join(plan.where((F.col("_repeats") > 0) | (F.col("_part") > 0)), F.col(id_col) == F.col("_id"))
-        .withColumn("_cut", F.explode(copies))
-        .withColumn(text_col, text)
-        .select(*docs.columns)
-    )
+    times = F.array_repeat(F.lit(0).cast("long"), F.col("repeats"))
+    cuts = F.concat(times, F.filter(F.array("part"), lambda n: n > 0))
+    plan = mixed.where("repeats > 0 OR part > 0").select(F.col(id_col).alias("id"), cuts.alias("cuts"))
+    whole = docs.select(F.col(id_col).alias("id"), F.struct(*docs.columns).alias("doc"))
+    copies = whole.join(plan, "id").select("doc", F.explode("cuts").alias("cut"))
+    text = F.when(F.col("cut") == 0, F.col("doc")[text_col]).otherwise(first_words(F.col("doc")[text_col], F.col("cut")))
+    return copies.select(*(text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))
