@@ -190,12 +190,12 @@ def backfill_plan(ranges: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def latest_response(calls: DataFrame, history: bool, key: list[str] = KEY) -> DataFrame:
-    """Per ``key``, the latest recorded call of one kind, classified.
+def latest_response(calls: DataFrame, history: bool | None, key: list[str] = KEY) -> DataFrame:
+    """Per ``key``, the latest recorded call of one kind, or of both for None, classified.
 
     The latest ``fetched_at`` wins, then the greatest ``call_id``.
     """
-    kind = F.col("start_ts").isNotNull() if history else F.col("start_ts").isNull()
+    kind = F.lit(True) if history is None else F.col("start_ts").isNotNull() == F.lit(history)
     w = Window.partitionBy(*key).orderBy(F.col("fetched_at").desc(), F.col("call_id").desc())
     latest = (
         distinct_calls(calls).filter(kind)

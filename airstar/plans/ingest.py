@@ -2,8 +2,9 @@
 
 Recorded calls (``aq_responses``) stand for the provider's answers; the live poller and the
 history loader become joins over them. Landing writes below a store folder: responses are
-classified and staged once, raw rows appended by run date, manifest entries last. Jobs given the
-same ``store_root`` again skip what it already holds; without one they start a fresh store.
+classified and staged once, then raw rows and manifest entries are committed together. Jobs given
+the same ``store_root`` again skip what it already holds, also while others are landing there;
+without one they start a fresh store.
 """
 
 from __future__ import annotations
@@ -89,41 +90,40 @@ def manifest_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_pending(
-    spark: SparkSession, calls: DataFrame, manifest: DataFrame, store_root: str,
+    spark: SparkSession, calls: DataFrame, manifest: DataFrame, seen: landing.Snapshot,
     landed_at: datetime | None = None,
 ) -> DataFrame:
     """Land every distinct call whose landing key is not in ``manifest``.
 
-    Responses are classified and staged once; ok calls' entries are appended to raw and one
-    manifest entry per ok call (empty ones included) is appended last. Returns the landed rows.
+    Responses are classified and staged once; ok calls' entries land with one manifest entry per
+    ok call, empty ones included. Returns the rows of those calls.
     """
     batch = uuid.uuid4().hex[:12]
     pending = I.distinct_calls(I.skip_landed(calls, manifest))
     classified = landing.stage(
-        I.classify(pending).drop("body"), f"{store_root}/{landing.STAGING_DIR}/{batch}"
+        I.classify(pending).drop("body"), f"{seen.root}/{landing.STAGING_DIR}/{batch}"
     )
     rows = landing.stage(
         I.flatten(classified).select(*LANDED_ROWS.fieldNames()),
-        f"{store_root}/staged_rows/{batch}",
+        f"{seen.root}/staged_rows/{batch}",
     )
-    landing.append_raw(rows, store_root)
     ok_calls = classified.filter(F.col("status") == "ok")
     stamp = landed_at or datetime.now(timezone.utc)
-    landing.append_manifest(I.manifest_entries(ok_calls, rows, stamp), store_root)
+    landing.commit(spark, seen, rows, I.manifest_entries(ok_calls, rows, stamp))
     return rows
 
 
-def known_landings(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
-    """Manifest entries of the tables and of the store."""
-    return tables.manifest(spark, tables_dir).unionByName(landing.read_manifest(spark, store_root))
+def known_landings(spark: SparkSession, tables_dir: str, seen: landing.Snapshot, items: DataFrame) -> DataFrame:
+    """Manifest entries of the tables and, for the run dates of ``items``, of the store."""
+    stored = landing.read_manifest(spark, seen, landing.run_dates(items) if seen.batches else None)
+    return tables.manifest(spark, tables_dir).unionByName(stored)
 
 
 def land_responses(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Land all recorded calls not landed yet; returns the rows landed."""
-    root = store_root or workspace(spark, "landing")
-    return land_pending(
-        spark, tables.responses(spark, tables_dir), known_landings(spark, tables_dir, root), root
-    )
+    seen = landing.snapshot(spark, store_root or workspace(spark, "landing"))
+    calls = tables.responses(spark, tables_dir)
+    return land_pending(spark, calls, known_landings(spark, tables_dir, seen, calls), seen)
 
 
 def scheduled_rounds(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -133,8 +133,9 @@ def scheduled_rounds(spark: SparkSession, tables_dir: str, store_root: str | Non
     again, and nothing lands twice.
     """
     root = store_root or workspace(spark, "rounds")
-    known = known_landings(spark, tables_dir, root)
+    seen = landing.snapshot(spark, root)
     live = tables.responses(spark, tables_dir).filter(F.col("start_ts").isNull())
+    known = known_landings(spark, tables_dir, seen, live)
     batch = uuid.uuid4().hex[:12]
     tried = landing.stage(
         I.classify(I.distinct_calls(I.skip_landed(live, known))).drop("body"),
@@ -150,27 +151,59 @@ def scheduled_rounds(spark: SparkSession, tables_dir: str, store_root: str | Non
         I.first_landings(tried).unionByName(skipped), f"{root}/rounds/{batch}"
     )
     made = tried.join(outcome.filter(F.col("status") == "ok").select("call_id"), "call_id", "left_semi")
-    _land_resolved(made, root, datetime.now(timezone.utc))
+    _land_resolved(made, seen, datetime.now(timezone.utc))
     return outcome
 
 
-def _land_resolved(resolved: DataFrame, store_root: str, landed_at: datetime) -> None:
+def _land_resolved(resolved: DataFrame, seen: landing.Snapshot, landed_at: datetime) -> None:
     rows = I.landed_entries(resolved).select(*LANDED_ROWS.fieldNames())
-    landing.append_raw(rows, store_root)
     ok_items = resolved.filter(F.col("status") == "ok")
-    landing.append_manifest(I.manifest_entries(ok_items, rows, landed_at), store_root)
+    landing.commit(resolved.sparkSession, seen, rows, I.manifest_entries(ok_items, rows, landed_at))
+
+
+def overlapping_runs(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Two collection runs at the same time on one store; returns what became of each item.
+
+    Both choose their calls before either lands any, as a scheduled run and one started by hand
+    may. Each item takes its latest response. Per item (city in lower case): ``status``, and the
+    manifest entries and raw rows that the store has gained.
+    """
+    root = store_root or workspace(spark, "overlap")
+    seen = landing.snapshot(spark, root)
+    calls = tables.responses(spark, tables_dir).withColumn("item", F.lower("city"))
+    items = calls.select("run_date", F.col("item").alias("city"), "label").distinct()
+    known = known_landings(spark, tables_dir, seen, items)
+    answers = [
+        landing.stage(
+            I.latest_response(I.skip_landed(calls, known), None, ["run_date", "item", "label"]).drop("body"),
+            f"{root}/{landing.STAGING_DIR}/{uuid.uuid4().hex[:12]}",
+        )
+        for _ in range(2)
+    ]
+    marked = landing.stage(I.mark_landed(items, known), f"{root}/items/{uuid.uuid4().hex[:12]}")
+    for answer in answers:
+        _land_resolved(answer, seen, datetime.now(timezone.utc))
+    now = landing.snapshot(spark, root)
+    key = ["run_date", F.lower("city").alias("city"), "label"]
+    entries = landing.read_manifest(spark, now).groupBy(*key).agg(F.count(F.lit(1)).alias("n_entries"))
+    rows = landing.read_landed_rows(spark, now).groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows"))
+    gained = lambda c: F.when(F.col("landed"), 0).otherwise(F.coalesce(c, F.lit(0))).cast("long").alias(c)
+    status = F.when(F.col("landed"), "skipped").when(F.col("n_entries") > 0, "ok").otherwise("error")
+    return marked.join(entries, I.KEY, "left").join(rows, I.KEY, "left").select(
+        *I.KEY, status.alias("status"), gained("n_entries"), gained("n_rows")
+    )
 
 
 def run_round(
     spark: SparkSession, items: DataFrame, manifest: DataFrame, calls: DataFrame,
-    store_root: str, history: bool, landed_at: datetime | None = None, exact_range: bool = False,
+    seen: landing.Snapshot, history: bool, landed_at: datetime | None = None, exact_range: bool = False,
 ) -> DataFrame:
     """Resolve work items against recorded calls, land ok ones, return every item's status."""
     skip = F.col("skip_existing") if "skip_existing" in items.columns else None
     resolved = I.resolve_items(items, manifest, calls, history=history, skip=skip,
                                exact_range=exact_range)
-    staged = landing.stage(resolved, f"{store_root}/{landing.STAGING_DIR}/{uuid.uuid4().hex[:12]}")
-    _land_resolved(staged, store_root, landed_at or datetime.now(timezone.utc))
+    staged = landing.stage(resolved, f"{seen.root}/{landing.STAGING_DIR}/{uuid.uuid4().hex[:12]}")
+    _land_resolved(staged, seen, landed_at or datetime.now(timezone.utc))
     return staged
 
 
@@ -180,9 +213,9 @@ def collect_current(spark: SparkSession, tables_dir: str, as_of: datetime | None
     calls = tables.responses(spark, tables_dir)
     when = as_of or latest_live_round(calls)
     items = I.poll_plan(tables.locations(spark, tables_dir), when)
-    root = store_root or workspace(spark, "landing")
+    seen = landing.snapshot(spark, store_root or workspace(spark, "landing"))
     done = run_round(
-        spark, items, known_landings(spark, tables_dir, root), calls, root, history=False
+        spark, items, known_landings(spark, tables_dir, seen, items), calls, seen, history=False
     )
     return done.select("city", "run_date", "label", "status", "n_rows")
 
@@ -192,10 +225,10 @@ def backfill_history(spark: SparkSession, tables_dir: str, store_root: str | Non
     items = I.backfill_plan(
         tables.backfill_ranges(spark, tables_dir), tables.locations(spark, tables_dir)
     )
-    root = store_root or workspace(spark, "landing")
+    seen = landing.snapshot(spark, store_root or workspace(spark, "landing"))
     done = run_round(
-        spark, items, known_landings(spark, tables_dir, root), tables.responses(spark, tables_dir),
-        root, history=True,
+        spark, items, known_landings(spark, tables_dir, seen, items), tables.responses(spark, tables_dir),
+        seen, history=True,
     )
     return done.select("range_id", "city", "run_date", "label", "start_ts", "end_ts", "status", "n_rows")
 
@@ -209,12 +242,14 @@ def collect_live(
     Returns every registry city's status ('skipped', 'ok' or 'error') and entry count.
     """
     items = I.poll_plan(locations, as_of)
+    seen = landing.snapshot(spark, store_root)
+    manifest = manifest.unionByName(landing.read_manifest(spark, seen, landing.run_dates(items)))
     pending = I.skip_landed(items, manifest)
     calls = landing.stage(
         api.fetch(pending, settings, transport),
         f"{store_root}/{landing.STAGING_DIR}/calls-{uuid.uuid4().hex[:12]}",
     )
-    done = run_round(spark, items, manifest, calls, store_root, history=False)
+    done = run_round(spark, items, manifest, calls, seen, history=False)
     return done.select("city", "run_date", "label", "status", "n_rows", "error")
 
 
@@ -224,13 +259,15 @@ def backfill_live(
 ) -> DataFrame:
     """History load against the API: month chunks per city, landed chunks skipped on request."""
     items = I.backfill_plan(ranges, locations)
+    seen = landing.snapshot(spark, store_root)
+    manifest = manifest.unionByName(landing.read_manifest(spark, seen, landing.run_dates(items)))
     marked = I.mark_landed(items, manifest)
     pending = marked.filter(~(F.col("landed") & F.col("skip_existing"))).drop("landed")
     calls = landing.stage(
         api.fetch(pending, settings, transport),
         f"{store_root}/{landing.STAGING_DIR}/calls-{uuid.uuid4().hex[:12]}",
     )
-    done = run_round(spark, items, manifest, calls, store_root, history=True, exact_range=True)
+    done = run_round(spark, items, manifest, calls, seen, history=True, exact_range=True)
     return done.select("range_id", "city", "run_date", "label", "start_ts", "end_ts", "status",
                        "n_rows", "error")
 
@@ -274,7 +311,7 @@ def repair_gaps(spark: SparkSession, tables_dir: str, store_root: str | None = N
         C.fill_gaps(clean, tables.responses(spark, tables_dir)), f"{root}/repairs/{uuid.uuid4().hex[:12]}"
     )
     filled = outcome.filter(F.col("status") == "filled")
-    landing.append_raw(filled.select(*LANDED_ROWS.fieldNames()), root)
+    landing.commit(spark, landing.snapshot(spark, root), filled.select(*LANDED_ROWS.fieldNames()))
     added = clean_ops.enrich(filled, tables.locations(spark, tables_dir)).select(*CLEAN_COLUMNS)
     store.write_clean(clean.unionByName(added), f"{root}/clean")
     return outcome.select("city", "hour_bucket", "status", "datetime", *MEASURES)
@@ -496,6 +533,20 @@ FROM items
 """
 
 
+_ITEM_CALLS = """(SELECT * FROM (SELECT DISTINCT ON (call_id) * FROM aq_responses)
+ QUALIFY row_number() OVER (PARTITION BY run_date, lower(city), label ORDER BY fetched_at DESC, call_id DESC) = 1)"""
+
+OVERLAPPING_RUNS_SQL = f"""
+SELECT run_date, city, label, CASE WHEN landed THEN 'skipped' ELSE status END AS status,
+       CAST(NOT landed AND status = 'ok' AS BIGINT) AS n_entries,
+       CAST(CASE WHEN landed THEN 0 ELSE n_rows END AS BIGINT) AS n_rows
+FROM (SELECT k.run_date, lower(k.city) AS city, k.label, k.status, k.n_rows,
+             EXISTS (SELECT 1 FROM aq_landed m WHERE m.run_date = k.run_date
+                     AND lower(m.city) = lower(k.city) AND m.label = k.label) AS landed
+      FROM ({_classified(_ITEM_CALLS)}) k)
+"""
+
+
 def _full_refresh_sql() -> str:
     from airstar.plans.warehouse import RAW_TYPED_SQL, clean_sql_over
 

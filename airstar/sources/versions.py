@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 POINTER = "_CURRENT"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -34,7 +35,7 @@ def publish(spark: SparkSession, root: str, version_path: str) -> None:
     """
     name = version_path.rstrip("/").rsplit("/", 1)[-1]
     pointer = f"{root.rstrip('/')}/{POINTER}"
-    fs, hpath = _fs(spark, f"{pointer}-{uuid.uuid4().hex[:12]}")
+    fs, hpath = file_system(spark, f"{pointer}-{uuid.uuid4().hex[:12]}")
     out = fs.create(hpath, False)
     try:
         out.write(bytearray((name + "\n").encode("utf-8")))
@@ -50,7 +51,7 @@ def publish(spark: SparkSession, root: str, version_path: str) -> None:
 
 def current(spark: SparkSession, root: str) -> str | None:
     """The path of the version ``root`` points at, or None when nothing was published."""
-    fs, hpath = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
+    fs, hpath = file_system(spark, f"{root.rstrip('/')}/{POINTER}")
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
