@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstar.functions import utc_date
+from airstar.operators import clean as clean_ops
 from airstar.operators import quality
 from airstar.operators import star as star_ops
 from airstar.operators.ids import positional_ids
 from airstar.plans.checks import STAR_INTEGRITY_BODY
 from airstar.plans.warehouse import (
     CLEAN_ROWS_SQL,
+    RAW_TYPED_SQL,
     STAR_CTES_SQL,
     build_clean,
     build_star_tables,
@@ -24,7 +28,7 @@ from airstar.plans.warehouse import (
 )
 from airstar.schemas import CLEAN, CLEAN_COLUMNS, CONCENTRATIONS, MEASURES
 from airstar.session import sized_broadcast, workspace
-from airstar.sources import jdbc, versions
+from airstar.sources import jdbc, tables, versions
 from airstar.sources import warehouse as store
 from airstar.sources.raw_csv import CSV_NULL
 
@@ -34,6 +38,10 @@ log = logging.getLogger("airstar")
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
 
+#: Builds of the version history: the first days of half a year.
+BUILD_TIMES = tuple(datetime(2024, month, 1, tzinfo=timezone.utc) for month in range(1, 7))
+
+
 def _write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
@@ -158,50 +166,49 @@ def export_clean_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_star_tables(cities: DataFrame, times: DataFrame, fact: DataFrame, database: str,
-                     location: str, buckets: int = 16) -> None:
-    """Save the star as catalog tables stored below ``location``, replacing earlier versions.
+                     location: str, buckets: int = 16) -> str:
+    """Save the star as a version of the catalog's tables and make it the current one.
 
-    The fact is partitioned by observation month (time-range pruning) and bucketed by city with
+    The tables ``dim_city_versions`` and so on, stored below ``location`` when they are new, hold
+    every version as a partition. The views ``dim_city``, ``dim_time`` and ``fact_air_quality`` all
+    follow the last row of ``star_versions``, written once the version is complete, so readers never
+    join the ids of two builds. Returns the version.
+
+    The fact is also partitioned by observation month (time-range pruning) and bucketed by city with
     rows sorted by time inside each bucket (city lookups read one bucket; time lookups skip row
-    groups by their statistics).
+    groups by their statistics). One task writes a month's bucket, so each has one file.
     """
     spark = fact.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}/{database}.db'")
-    suffix = f"_{uuid.uuid4().hex[:12]}"
-    for name, df in [("dim_city", cities), ("dim_time", times)]:
-        (df.write.mode("errorifexists").option("path", f"{location}/{name}")
-         .saveAsTable(f"{database}.{name}{suffix}"))
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     month = F.date_format(utc_date("observed_at"), "yyyy-MM")
-    # A city's month goes to one task, at most 744 rows, so any number of tasks can share the work
-    # and each bucket of a month gets at most one file per city in it.
-    (
-        fact.withColumn("observed_month", month)
-        .repartition("observed_month", "city_id")
-        .write.mode("errorifexists")
-        .option("path", f"{location}/fact_air_quality")
-        .partitionBy("observed_month")
-        .bucketBy(buckets, "city_id")
-        .sortBy("time_id")
-        .saveAsTable(f"{database}.fact_air_quality{suffix}")
-    )
-    # Earlier tables stay readable until all new ones are complete.
-    for name in store.STAR_TABLES:
-        _release_external(spark, f"{database}.{name}")
-        spark.sql(f"ALTER TABLE {database}.{name}{suffix} RENAME TO {database}.{name}")
-
+    dealt = fact.withColumn("observed_month", month).repartition(
+        "observed_month", F.pmod(F.hash("city_id"), F.lit(buckets)))
+    for name, df in zip(store.STAR_TABLES, [cities, times, dealt]):
+        writer = df.withColumn("star_version", F.lit(version)).write.mode("append")
+        if name == "fact_air_quality":
+            writer = writer.partitionBy("star_version", "observed_month").bucketBy(buckets, "city_id").sortBy("time_id")
+        else:
+            writer = writer.partitionBy("star_version")
+        _append_table(spark, writer, f"{database}.{name}_versions", f"{location}/{name}")
+    _make_current(spark, version, database, location)
+    for name, schema in store.STAR_TABLES.items():
+        spark.sql(f"""CREATE VIEW IF NOT EXISTS {database}.{name} AS
+            SELECT {", ".join(schema.fieldNames())} FROM {database}.{name}_versions
+            WHERE star_version = (SELECT max(star_version) FROM {database}.star_versions)""")
+    return version
+
+
+def _append_table(spark: SparkSession, writer: DataFrameWriter, table: str, path: str) -> None:
+    if not spark.catalog.tableExists(table):
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
 
-def _release_external(spark: SparkSession, table: str) -> None:
-    """Unregister an earlier external version of ``table``; its files stay where they are.
 
-    A managed table of that name is refused rather than dropped, as dropping it would delete
-    data this job did not write.
-    """
-    if not spark.catalog.tableExists(table):
-        return
-    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Type'").first()
-    if kind is None or kind.data_type.strip().upper() != "EXTERNAL":
-        raise RuntimeError(f"{table} exists and is not an external table; refusing to replace it")
-    spark.sql(f"DROP TABLE {table}")
+def _make_current(spark: SparkSession, version: str, database: str, location: str) -> None:
+    """Add the one row that readers follow; version names sort by the time they were made."""
+    row = spark.createDataFrame([(version,)], "star_version string").coalesce(1)
+    _append_table(spark, row.write.mode("append"), f"{database}.star_versions", f"{location}/star_versions")
 
 
 def published_join(spark: SparkSession, database: str) -> DataFrame:
@@ -220,6 +227,37 @@ def publish_star_tables(spark: SparkSession, tables_dir: str, database: str = "a
     return published_join(spark, database)
 
 
+def versioned_star(
+    spark: SparkSession, tables_dir: str, build_times: tuple[datetime, ...] = BUILD_TIMES, keep_days: int = 60,
+    root: str | None = None,
+) -> DataFrame:
+    """Build the star as of each of ``build_times`` and list what became of the versions.
+
+    A build reads the raw rows landed before its time; without any it makes no version. Readers of
+    ``root`` always see the last complete version whole. After the last build, the others that are
+    more than ``keep_days`` older count as expired. They are listed, never deleted: ``versions.expired``
+    gives their folders to whoever frees the space. Returns one row per version: ``built_at``,
+    ``status`` ('current', 'kept' or 'expired') and its tables' row counts.
+    """
+    root = root or f"{workspace(spark, 'versions')}/star"
+    raw, locations = tables.raw_readings(spark, tables_dir), tables.locations(spark, tables_dir)
+    for at in sorted(build_times):
+        known = raw.where(F.col("ingested_at") < F.lit(at))
+        if known.isEmpty():
+            continue
+        clean = workspace(spark, "clean")
+        store.write_clean(clean_ops.clean_observations(known, locations), clean)
+        build_star_tables(spark, store.read_clean(spark, clean), root, at)
+    current = versions.current(spark, root)
+    old = versions.expired(spark, root, max(build_times) - timedelta(days=keep_days))
+    rows = []
+    for path, at in versions.published(spark, root):
+        counts = [store.read_star_table(spark, path, name).count() for name in store.STAR_TABLES]
+        rows.append((at, "current" if path == current else "expired" if path in old else "kept", *counts))
+    return spark.createDataFrame(
+        rows, "built_at timestamp, status string, n_dim_city bigint, n_dim_time bigint, n_fact bigint")
+
+
 def load_star(cities: DataFrame, times: DataFrame, fact: DataFrame,
               settings: jdbc.JdbcSettings | None) -> DataFrame:
     """Check the star, then (with settings) empty and reload the target; one status row."""
@@ -302,3 +340,20 @@ SELECT 'skipped' AS status, (SELECT count(*) FROM dim_city) AS n_dim_city,
        (SELECT count(*) FROM dim_time) AS n_dim_time, (SELECT count(*) FROM fact) AS n_fact,
        (SELECT CAST(sum(n_violations) AS BIGINT) FROM integrity) AS n_violations
 """
+
+_BUILDS = ", ".join(f"(TIMESTAMP '{at:%Y-%m-%d %H:%M:%S}')" for at in BUILD_TIMES)
+
+VERSIONED_STAR_SQL = f"""
+WITH builds AS (SELECT col0 AS built_at FROM (VALUES {_BUILDS})),
+known AS (SELECT DISTINCT b.built_at, t.city, l.country, date_trunc('hour', t.datetime) AS h
+          FROM builds b JOIN ({RAW_TYPED_SQL}) t ON t.ingested_at < b.built_at
+          LEFT JOIN aq_locations l ON l.city = t.city),
+counts AS (SELECT built_at, count(*) AS n_fact FROM known GROUP BY ALL),
+cities AS (SELECT built_at, count(*) AS n FROM (SELECT DISTINCT built_at, city, country FROM known) GROUP BY ALL),
+hours AS (SELECT built_at, count(*) AS n FROM (SELECT DISTINCT built_at, h FROM known) GROUP BY ALL)
+SELECT k.built_at, CASE WHEN k.built_at = (SELECT max(built_at) FROM counts) THEN 'current'
+                        WHEN k.built_at < (SELECT max(built_at) FROM builds) - INTERVAL 60 DAY THEN 'expired'
+                        ELSE 'kept' END AS status,
+       c.n AS n_dim_city, h.n AS n_dim_time, k.n_fact
+FROM counts k JOIN cities c USING (built_at) JOIN hours h USING (built_at)
+"""

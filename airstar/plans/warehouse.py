@@ -9,6 +9,7 @@ job produces as a DataFrame.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,14 +112,14 @@ def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star_ops.dim_time(clean_rows(spark, tables_dir))
 
 
-def build_star_tables(spark: SparkSession, clean: DataFrame, star_root: str):
+def build_star_tables(spark: SparkSession, clean: DataFrame, star_root: str, at: datetime | None = None):
     """Build and write the three star tables from ``clean``; return them read back.
 
     Dimensions are written first and read back, so the fact joins small materialised tables
     and no step recomputes the clean plan for them. Ids change with every build, so the tables
-    are published together: readers see one version of all three.
+    are published together: readers see one version of all three, dated ``at`` (default: now).
     """
-    version = versions.new_version(star_root)
+    version = versions.new_version(star_root, at)
     store.write_star_table(star_ops.dim_city(clean), version, "dim_city")
     store.write_star_table(star_ops.dim_time(clean), version, "dim_time")
     cities = store.read_star_table(spark, version, "dim_city")

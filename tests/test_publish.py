@@ -44,13 +44,66 @@ def test_published_tables_join_back(spark, request, which):
                 P.PUBLISH_STAR_TABLES_SQL, tables_dir)
     tables = {t.name for t in spark.catalog.listTables("airstar_test")}
     assert {"dim_city", "dim_time", "fact_air_quality"} <= tables
-    parts = spark.sql("SHOW PARTITIONS airstar_test.fact_air_quality").collect()
+    parts = spark.sql("SHOW PARTITIONS airstar_test.fact_air_quality_versions").collect()
     assert len(parts) > 1
     # Publishing again replaces the catalog entries with the new version.
     again = P.publish_star_tables(spark, tables_dir, database="airstar_test")
     assert again.count() == spark.table("airstar_test.fact_air_quality").count()
 
 
+def test_catalog_readers_never_join_two_builds(spark, sf_small, tmp_path, monkeypatch):
+    """While a second star is written, and when it fails at the last step, the first stays whole."""
+    from airstar.plans import warehouse as W
+
+    clean = W.clean_rows(spark, sf_small).where("datetime IS NOT NULL")
+    first = W.build_star_tables(spark, clean.where("city > 'M'"), str(tmp_path / "star"))
+    second = W.build_star_tables(spark, clean, str(tmp_path / "star"))
+    P.save_star_tables(*first, "airstar_steps", str(tmp_path))
+    read = lambda: sorted(map(tuple, P.published_join(spark, "airstar_steps").collect()))
+    before, seen = read(), []
+    append = P._append_table
+
+    def append_and_read(session, writer, table, path):
+        seen.append(read())
+        if table.endswith("star_versions") and len(seen) == 4:
+            raise RuntimeError("stopped before the last step")
+        append(session, writer, table, path)
+
+    monkeypatch.setattr(P, "_append_table", append_and_read)
+    with pytest.raises(RuntimeError):
+        P.save_star_tables(*second, "airstar_steps", str(tmp_path))
+    assert seen == [before] * 4 and read() == before
+    P.save_star_tables(*second, "airstar_steps", str(tmp_path))
+    assert len(read()) == clean.count() > len(before)
+    files = spark.table("airstar_steps.fact_air_quality_versions").inputFiles()
+    buckets = {f.rsplit("/", 1)[0] + f.rsplit("_", 1)[1] for f in files}
+    assert len(files) == len(buckets)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_star_versions_match_reference_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert assert_same(P.versioned_star(spark, tables_dir), P.VERSIONED_STAR_SQL, tables_dir) > 1
+
+
+def test_unfinished_versions_expire_but_are_never_read(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from airstar.sources import versions
+
+    root, at = str(tmp_path), [datetime(2024, month, 1, tzinfo=timezone.utc) for month in (1, 2, 3)]
+    paths = [versions.new_version(root, t) for t in at]
+    for path in paths:
+        spark.range(3).write.parquet(path)
+    assert versions.published(spark, root) == [] and versions.current(spark, root) is None
+    versions.publish(spark, root, paths[0])
+    versions.publish(spark, root, paths[2])
+    assert versions.published(spark, root) == [(paths[0], at[0]), (paths[2], at[2])]
+    assert versions.expired(spark, root, at[1]) == paths[:1]
+    assert versions.expired(spark, root, datetime(2025, 1, 1, tzinfo=timezone.utc)) == paths[:2]
+    assert spark.read.parquet(paths[0]).count() == 3
+
+
 def test_load_is_skipped_without_settings(spark, sf_small):
     row = P.load_star_database(spark, sf_small).first()
     assert row.status == "skipped"
