@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from airstar.functions import utc_date
 from airstar.operators.clean import enrich, latest_per_hour, winner_order
 from airstar.schemas import CLEAN_COLUMNS, MEASURES
+from airstar.session import workspace
 from airstar.sources import versions
 
 # Columns of the winners store, partitioned by ``event_date``.
@@ -89,7 +90,10 @@ def merge_plan(store: DataFrame, batch: DataFrame) -> DataFrame:
     wins, 'keep' when the stored winner still wins (it also wins exact ties), and null for the
     groups of those dates that the batch does not touch.
     """
-    incoming = winners(batch).withColumn("_from_batch", F.lit(True))
+    # Stored once: the winners give the touched dates, then are merged.
+    path = workspace(batch.sparkSession, "batch_winners")
+    winners(batch).write.parquet(path)
+    incoming = batch.sparkSession.read.schema(STORE_SCHEMA).parquet(path).withColumn("_from_batch", F.lit(True))
     # The touched dates are few (at most one per calendar day of the batch's event times), so
     # they come back as a list and prune the store's partitions statically.
     dates = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
