@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstar.functions import epoch_seconds, hour_floor, utc_date, utc_hour
-from airstar.schemas import CONCENTRATIONS
+from airstar.schemas import CONCENTRATIONS, MEASURES
 from airstar.session import sized_broadcast
 
 _SECONDS_PER_HOUR = 3600
@@ -297,15 +297,17 @@ def approx_distinct_city_hours(typed_raw: DataFrame, locations: DataFrame) -> Da
     )
 
 
-def sample_readings(raw: DataFrame, fraction: float, seed: int) -> DataFrame:
+def sample_readings(raw: DataFrame, fraction: float, seed: int, table: str) -> DataFrame:
     """Each stored row, copies included, kept independently with probability ``fraction``.
 
-    ``raw`` is read from Parquet files. A row's draw is the hash of the seed and its place in its
-    file, so it doesn't depend on how the files are split over tasks.
+    ``raw`` is read from Parquet files below a folder, or from a file, named ``table``. A row's
+    draw is the hash of the seed, its file's path from there on, and its place in the file. So it
+    depends neither on how the files are split over tasks nor on where the table lies.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie between 0 and 1")
-    place = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    path = F.substring_index("_metadata.file_path", table, -1)
+    place = F.xxhash64(F.lit(seed), path, "_metadata.row_index")
     return raw.filter(F.pmod(place, F.lit(_DRAWS)) < F.lit(round(fraction * _DRAWS)))
 
 
@@ -322,16 +324,15 @@ def daily_worst_city(daily: DataFrame) -> DataFrame:
 
 def pollutant_peaks(clean: DataFrame) -> DataFrame:
     """Per city and pollutant: the greatest reading and the earliest time it was observed."""
-    long = _timed(clean).select(
-        "city", "datetime",
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("pollutant"), F.col(c).cast("double").alias("value"))
-            for c in ["aqi", *CONCENTRATIONS]
-        ])).alias("_m"),
-    ).select("city", "datetime", "_m.pollutant", "_m.value").filter(F.col("value").isNotNull())
-    order = Window.partitionBy("city", "pollutant").orderBy(F.col("value").desc(), F.col("datetime").asc())
-    return (
-        long.withColumn("_rank", F.row_number().over(order))
-        .filter(F.col("_rank") == 1)
-        .select("city", "pollutant", F.col("value").alias("peak_value"), F.col("datetime").alias("peak_at"))
+    def peak(c: str):
+        reading = F.struct(F.col(c).cast("double").alias("value"), (-F.unix_micros("datetime")).alias("earliness"))
+        return F.max(F.when(F.col(c).isNotNull(), reading)).alias(c)
+
+    peaks = _timed(clean).groupBy("city").agg(*map(peak, MEASURES))
+    long = peaks.select("city", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("pollutant"), F.col(c).alias("peak")) for c in MEASURES
+    ])).alias("m")).where("m.peak IS NOT NULL")
+    return long.select(
+        "city", "m.pollutant", F.col("m.peak.value").alias("peak_value"),
+        F.timestamp_micros(-F.col("m.peak.earliness")).alias("peak_at"),
     )

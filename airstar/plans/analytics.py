@@ -117,7 +117,7 @@ def sample_readings(
     fraction: float = DEFAULT_SAMPLE_FRACTION,
     seed: int = DEFAULT_SAMPLE_SEED,
 ) -> DataFrame:
-    return A.sample_readings(tables.raw_readings(spark, tables_dir), fraction, seed)
+    return A.sample_readings(tables.raw_readings(spark, tables_dir), fraction, seed, "aq_readings_raw.parquet")
 
 
 def daily_worst_city(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 No watermark is used: history replays deliver rows weeks late, and the clean rules let any row
 win its hour. Each micro-batch is merged into the winners store (``operators.merge``), which
 reads only the event dates the batch touches and appends only changed winners; a replayed
-batch adds nothing, so a restart from the checkpoint is safe. After each batch the star can be
-rebuilt from the clean view.
+batch adds nothing, so a restart from the checkpoint is safe. The star can be kept up to date with
+each batch too, which writes only the months that it changes (``operators.upkeep``).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstar import schemas
 from airstar.functions import strip_ws
 from airstar.operators import merge as M
+from airstar.operators import upkeep
 from airstar.operators.clean import typed_raw
 from airstar.sources import versions
 
@@ -24,8 +25,8 @@ WORK_DIR = "merge_plans"
 STAR_DIR = "star"
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, store_root: str, locations: DataFrame,
-                  rebuild_star: bool, compact_every: int | None = None) -> None:
+def refresh_batch(batch: DataFrame, batch_id: int, store_root: str,
+                  with_star: bool, compact_every: int | None = None) -> None:
     spark = batch.sparkSession
     if batch.isEmpty():
         return
@@ -37,19 +38,17 @@ def refresh_batch(batch: DataFrame, batch_id: int, store_root: str, locations: D
             M.merge_into_store(spark, store, typed, work)
         else:
             M.write_store(M.winners(typed), store)
+        if with_star:
+            upkeep.update(spark, f"{store_root}/{STAR_DIR}", typed)
     finally:
         typed.unpersist()
     if compact_every and batch_id > 0 and batch_id % compact_every == 0:
         M.compact_store(spark, store)
-    if rebuild_star:
-        from airstar.plans.warehouse import build_star_tables
-
-        build_star_tables(spark, clean_table(spark, store_root, locations), f"{store_root}/{STAR_DIR}")
 
 
 def start(
-    spark: SparkSession, source_dir: str, locations: DataFrame, store_root: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, rebuild_star: bool = True,
+    spark: SparkSession, source_dir: str, store_root: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, with_star: bool = True,
     compact_every: int | None = None,
 ):
     """Start refreshing from raw files arriving in ``source_dir``; returns the query.
@@ -64,7 +63,7 @@ def start(
         reader.parquet(source_dir)
         .writeStream.foreachBatch(
             lambda df, batch_id: refresh_batch(
-                df, batch_id, store_root, locations, rebuild_star, compact_every)
+                df, batch_id, store_root, with_star, compact_every)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -75,3 +74,8 @@ def start(
 def clean_table(spark: SparkSession, store_root: str, locations: DataFrame) -> DataFrame:
     """The clean table as it stands after the batches processed so far."""
     return M.clean_view(M.read_store(spark, f"{store_root}/{STORE_DIR}"), locations)
+
+
+def star_tables(spark: SparkSession, store_root: str, locations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The star (cities, hours, fact) as it stands after the batches processed so far."""
+    return upkeep.read(spark, f"{store_root}/{STAR_DIR}", locations)

@@ -92,3 +92,14 @@ def test_sample_is_reproducible_and_within_bounds(spark, sf_mid):
     assert abs(len(a) - 0.2 * n) <= 4 * math.sqrt(n * 0.2 * 0.8)
     for row, k in Counter(map(tuple, a)).items():
         assert everything[row] >= k
+
+
+def test_sample_does_not_depend_on_where_the_table_lies(spark, sf_small, tmp_path):
+    import shutil
+
+    samples = []
+    for place in ("one", "another/place"):
+        (tmp_path / place).mkdir(parents=True)
+        shutil.copy(f"{sf_small}/aq_readings_raw.parquet", tmp_path / place)
+        samples.append(sorted(map(repr, J.sample_readings(spark, str(tmp_path / place), 0.2, 7).collect())))
+    assert samples[0] == samples[1] != []

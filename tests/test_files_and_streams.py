@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 from airstar import schemas
+from airstar.operators import star
 from airstar.operators.clean import clean_observations
 from airstar.plans import files
 from airstar.sources import raw_csv, versions
@@ -57,12 +58,16 @@ def test_streaming_refresh_equals_a_batch_rebuild_across_a_restart(spark, tmp_pa
     store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
     for i, wave in enumerate(waves):
         wave.write.parquet(str(tmp_path / "source" / f"wave-{i}"))
-        query = refresh.start(spark, str(tmp_path / "source" / "*"), registry, store, checkpoint,
-                              max_files_per_trigger=1, rebuild_star=False, compact_every=1)
+        query = refresh.start(spark, str(tmp_path / "source" / "*"), store, checkpoint,
+                              max_files_per_trigger=1, compact_every=1)
         query.awaitTermination()
     got = Counter(map(tuple, refresh.clean_table(spark, store, registry).collect()))
-    want = Counter(map(tuple, clean_observations(everything, registry).collect()))
-    assert got == want
+    clean = clean_observations(everything, registry)
+    assert got == Counter(map(tuple, clean.collect()))
+    cities, times = star.dim_city(clean), star.dim_time(clean)
+    rebuilt = (cities, times, star.fact_air_quality(clean, cities, times))
+    for kept, new in zip(refresh.star_tables(spark, store, registry), rebuilt, strict=True):
+        assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, new.collect()))
 
 
 def _calls(spark, specs):
