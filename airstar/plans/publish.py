@@ -260,7 +260,7 @@ def versioned_star(
 
 def load_star(cities: DataFrame, times: DataFrame, fact: DataFrame,
               settings: jdbc.JdbcSettings | None) -> DataFrame:
-    """Check the star, then (with settings) empty and reload the target; one status row."""
+    """Check the star, then (with settings) load it and swap it in; one status row."""
     spark = fact.sparkSession
     counts = {name: df.count() for name, df in
               [("dim_city", cities), ("dim_time", times), ("fact_air_quality", fact)]}
@@ -272,10 +272,11 @@ def load_star(cities: DataFrame, times: DataFrame, fact: DataFrame,
         log.warning("star load refused: %d constraint violations", violations)
     else:
         try:
-            jdbc.prepare_target(jdbc.connect(spark, settings))
+            jdbc.prepare_staging(jdbc.connect(spark, settings))
             jdbc.append_tables(
                 {"dim_city": cities, "dim_time": times, "fact_air_quality": fact}, settings
             )
+            jdbc.swap_in(jdbc.connect(spark, settings))
             status = "loaded"
         except Exception as exc:  # the status row reports the failure to the caller
             log.error("star load failed: %s", exc)

@@ -1,20 +1,25 @@
 """Full refresh of the star in a relational database over JDBC.
 
 Checks run before the target is touched. Tables are created when absent with their declared
-types, keys, uniqueness and references; rows are removed fact first, then dimensions and fact
-are appended in that order by Spark's JDBC writer from the executors. Failures are returned as a
-status, never only printed.
+types, keys, uniqueness and references. Spark's JDBC writer first appends the new rows to staging
+tables, from the executors. One transaction then replaces the rows of all three tables, so users of
+the database see the old star or the new one, and a load that fails earlier leaves the old one as it
+was. Failures are returned as a status, never only printed.
 """
 
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airstar import schemas
+
 log = logging.getLogger("airstar")
 
 # Declared database tables: the names, types and constraints rows must satisfy.
@@ -54,6 +59,11 @@ INDEXES = [
     ("idx_time_date", "dim_time", "date"),
 ]
 LOAD_ORDER = ["dim_city", "dim_time", "fact_air_quality"]
+STAR_COLUMNS = {
+    "dim_city": schemas.DIM_CITY.fieldNames(),
+    "dim_time": schemas.DIM_TIME.fieldNames(),
+    "fact_air_quality": schemas.FACT.fieldNames(),
+}
 
 _DECLARED_TYPES = {
     "latitude": T.DecimalType(9, 6), "longitude": T.DecimalType(9, 6),
@@ -105,33 +115,61 @@ def _table_exists(conn, name: str) -> bool:
     return False
 
 
-def prepare_target(conn) -> None:
-    """Create missing tables with their indexes, then remove all rows, fact first.
-
-    ``conn`` is an open JDBC connection; all of it is one transaction, and ``conn`` is closed.
-    """
+def _in_transaction(conn, run: Callable) -> None:
+    """Call ``run`` with a statement of the open JDBC connection ``conn``, commit and close it."""
     try:
         conn.setAutoCommit(False)
-        stmt = conn.createStatement()
+        run(conn.createStatement())
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()
+
+
+def staging_name(table: str) -> str:
+    return f"{table}_next"
+
+
+def prepare_staging(conn) -> None:
+    """Create missing tables with their indexes, and empty staging tables beside them.
+
+    A staging table has the keys of its table but no references.
+    """
+    def run(stmt) -> None:
         for name in LOAD_ORDER:
             if not _table_exists(conn, name):
                 stmt.executeUpdate(STAR_DDL[name])
                 for index, table, column in INDEXES:
                     if table == name:
                         stmt.executeUpdate(f"CREATE INDEX {index} ON {table} ({column})")
+            staging = staging_name(name)
+            if _table_exists(conn, staging):
+                stmt.executeUpdate(f"DELETE FROM {staging}")
+            else:
+                ddl = STAR_DDL[name].replace(f"TABLE {name}", f"TABLE {staging}", 1)
+                stmt.executeUpdate(re.sub(r" REFERENCES \w+ \(\w+\)", "", ddl))
+
+    _in_transaction(conn, run)
+
+
+def swap_in(conn) -> None:
+    """Replace the rows of all tables by those of their staging tables, in one transaction."""
+    def run(stmt) -> None:
         for name in reversed(LOAD_ORDER):
             stmt.executeUpdate(f"DELETE FROM {name}")
-        conn.commit()
-    except Exception:
-        conn.rollback()
-        raise
-    finally:
-        conn.close()
+        for name in LOAD_ORDER:
+            columns = ", ".join(STAR_COLUMNS[name])
+            stmt.executeUpdate(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staging_name(name)}")
+            stmt.executeUpdate(f"DELETE FROM {staging_name(name)}")
+
+    _in_transaction(conn, run)
 
 
 def append_tables(frames: dict[str, DataFrame], settings: JdbcSettings) -> None:
-    """Append the star's rows, dimensions before the fact."""
+    """Append the star's rows to the staging tables."""
     props = dict(settings.properties)
     props.update({"batchsize": str(settings.batch_size), "numPartitions": str(settings.num_partitions)})
     for name in LOAD_ORDER:
-        conform(frames[name]).write.jdbc(settings.url, name, mode="append", properties=props)
+        conform(frames[name]).write.jdbc(settings.url, staging_name(name), mode="append", properties=props)

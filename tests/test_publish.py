@@ -225,15 +225,45 @@ class _Recorder:
         self.sent.append("COMMIT")
 
 
-def test_target_is_created_with_indexes_then_emptied_fact_first():
+def test_target_is_created_with_indexes_then_replaced_fact_first():
     from airstar.sources import jdbc
 
     conn = _Recorder()
-    jdbc.prepare_target(conn)
+    jdbc.prepare_staging(conn)
     made = [s.split(" (")[0] for s in conn.sent]
     assert made == [
-        "CREATE TABLE dim_city", "CREATE TABLE dim_time", "CREATE INDEX idx_time_date ON dim_time",
+        "CREATE TABLE dim_city", "CREATE TABLE dim_city_next",
+        "CREATE TABLE dim_time", "CREATE INDEX idx_time_date ON dim_time", "CREATE TABLE dim_time_next",
         "CREATE TABLE fact_air_quality", "CREATE INDEX idx_fact_city ON fact_air_quality",
-        "CREATE INDEX idx_fact_time ON fact_air_quality",
-        "DELETE FROM fact_air_quality", "DELETE FROM dim_time", "DELETE FROM dim_city", "COMMIT"]
-    assert "observed_at TIMESTAMP WITH TIME ZONE NOT NULL" in conn.sent[3]
+        "CREATE INDEX idx_fact_time ON fact_air_quality", "CREATE TABLE fact_air_quality_next", "COMMIT"]
+    assert "observed_at TIMESTAMP WITH TIME ZONE NOT NULL" in conn.sent[5]
+    assert "REFERENCES" in conn.sent[5] and "REFERENCES" not in conn.sent[8]
+
+    conn = _Recorder()
+    jdbc.swap_in(conn)
+    assert [" ".join(s.split()[:3]) for s in conn.sent] == [
+        "DELETE FROM fact_air_quality", "DELETE FROM dim_time", "DELETE FROM dim_city",
+        "INSERT INTO dim_city", "DELETE FROM dim_city_next", "INSERT INTO dim_time", "DELETE FROM dim_time_next",
+        "INSERT INTO fact_air_quality", "DELETE FROM fact_air_quality_next", "COMMIT"]
+    assert conn.sent[3].endswith("SELECT city_id, city, country, latitude, longitude FROM dim_city_next")
+
+
+def test_a_failed_append_leaves_the_live_tables_alone(spark, sf_small, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from airstar.plans import warehouse as W
+    from airstar.sources import jdbc
+
+    clean = W.clean_rows(spark, sf_small).where("country IS NOT NULL AND datetime IS NOT NULL AND length(city) <= 100")
+    clean = clean.select(*[F.lit(1.0).alias(c) if t == "double" else F.col(c) for c, t in clean.dtypes])
+    star = W.build_star_tables(spark, clean, str(tmp_path / "star"))
+    conn = _Recorder()
+    monkeypatch.setattr(jdbc, "connect", lambda *args: conn)
+    # Made-up URL with no driver behind it: every append fails.
+    settings = jdbc.JdbcSettings(url="jdbc:none://nowhere/db")
+    assert P.load_star(*star, settings).first().status == "failed"
+    live = ("dim_city", "dim_time", "fact_air_quality")
+    assert conn.sent and not [s for s in conn.sent if s.startswith("DELETE") and s.endswith(live)]
+    monkeypatch.setattr(jdbc, "append_tables", lambda *args: None)
+    assert P.load_star(*star, settings).first().status == "loaded"
+    assert [s for s in conn.sent if s.endswith(live)][:1] == ["DELETE FROM fact_air_quality"]
