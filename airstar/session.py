@@ -43,7 +43,7 @@ def workspace(spark: SparkSession, name: str) -> str:
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    Call it on small sides (dimension tables, bucket offsets, the registry): the row count is
+    Call it on small sides (dimension tables, the registry): the row count is
     an action over the side's plan. Beyond the bound the frame is returned unmarked and the join
     falls back to a shuffle join.
     """
