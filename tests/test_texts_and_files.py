@@ -24,8 +24,29 @@ def test_every_csv_header_is_read(spark, tmp_path):
 
 def test_an_unreadable_header_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("1,2\n3,4\n")
-    with pytest.raises(ValueError, match="unreadable header"):
-        raw_csv.scan_raw_csv(spark, str(tmp_path))
+    with pytest.raises(Exception, match="unreadable header"):
+        raw_csv.scan_raw_csv(spark, str(tmp_path)).collect()
+
+
+def test_a_header_with_too_many_columns_fails(spark, tmp_path):
+    names = ["city", *(f"extra{k}" for k in range(raw_csv.MAX_COLUMNS))]
+    (tmp_path / "a.csv").write_text(",".join(names) + "\nAlba\n")
+    with pytest.raises(Exception, match="more than 32 columns"):
+        raw_csv.scan_raw_csv(spark, str(tmp_path)).collect()
+
+
+def test_many_layouts_are_read_in_one_scan(spark, tmp_path):
+    """Files in one task, with quoted line breaks, short rows and values that are no numbers."""
+    for k in range(30):
+        names = ["aqi", "city", "co"][k % 3 :] + ["aqi", "city", "co"][: k % 3]
+        values = {"aqi": f"{k}.0", "city": f'"city\n{k}"', "co": "n/a" if k % 2 else ""}
+        (tmp_path / f"{k}.csv").write_text("\n".join([",".join(names), ",".join(values[n] for n in names), '"only"']) + "\n")
+    rows = raw_csv.scan_raw_csv(spark, str(tmp_path))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+    found = rows.collect()
+    assert {(r.city, r.aqi) for r in found if r.aqi is not None} == {(f"city\n{k}", k) for k in range(30)}
+    assert len(found) == 60 and all(r.co is None for r in found)
+    assert sum(r.city == "only" for r in found) == 10
 
 
 def test_a_time_followed_by_a_line_break_fails(spark):
