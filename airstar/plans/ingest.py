@@ -19,6 +19,8 @@ from airstar.functions import strip_ws
 from airstar.operators import clean as clean_ops
 from airstar.operators import coverage as C
 from airstar.operators import ingest as I
+from airstar.operators.history import closed_landings
+from airstar.plans.history import read_repaired_manifest
 from airstar.schemas import CLEAN_COLUMNS, LANDED_ROWS, MEASURES
 from airstar.session import workspace
 from airstar.sources import api, landing, tables
@@ -113,17 +115,27 @@ def land_pending(
     return rows
 
 
-def known_landings(spark: SparkSession, tables_dir: str, seen: landing.Snapshot, items: DataFrame) -> DataFrame:
-    """Manifest entries of the tables and, for the run dates of ``items``, of the store."""
+def known_landings(spark: SparkSession, tables_dir: str, seen: landing.Snapshot, items: DataFrame,
+                   repaired_root: str | None = None) -> DataFrame:
+    """Manifest entries of the tables and, for the run dates of ``items``, of the store.
+
+    The repaired manifest below ``repaired_root``, if given, takes the place of the tables' own.
+    """
     stored = landing.read_manifest(spark, seen, landing.run_dates(items) if seen.batches else None)
-    return tables.manifest(spark, tables_dir).unionByName(stored)
+    if repaired_root is None:
+        return tables.manifest(spark, tables_dir).unionByName(stored)
+    return closed_landings(read_repaired_manifest(spark, repaired_root)).unionByName(stored)
 
 
-def land_responses(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Land all recorded calls not landed yet; returns the rows landed."""
+def land_responses(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                   repaired_root: str | None = None) -> DataFrame:
+    """Land all recorded calls not landed yet; returns the rows landed.
+
+    With the folder of a repaired manifest, calls whose landed rows were lost land again.
+    """
     seen = landing.snapshot(spark, store_root or workspace(spark, "landing"))
     calls = tables.responses(spark, tables_dir)
-    return land_pending(spark, calls, known_landings(spark, tables_dir, seen, calls), seen)
+    return land_pending(spark, calls, known_landings(spark, tables_dir, seen, calls, repaired_root), seen)
 
 
 def scheduled_rounds(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
