@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from airstar.llm.words import slices
 
 UNDETERMINED = "und"
-#: Bounds of the training sample: texts per language, characters taken of each, and letters and
-#: breaks in a language's automaton.
-SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_SYMBOLS = 200, 1_000, 24_000
+#: Bounds of the training sample: texts per language, and characters taken from each.
+SAMPLE_TEXTS, SAMPLE_CHARS = 200, 250
 #: Symbols that one parse covers. Longer texts are parsed as several stretches, which adds at most
 #: one phrase a stretch and lets stretches advance together.
 STRETCH = 512
@@ -48,18 +47,34 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+@dataclass
+class Automaton:
+    """A suffix automaton whose transitions share one table, each state's shifted to free places.
+
+    A state's transition by a symbol is at ``shift[state] + symbol`` if ``owner`` there is the state.
+    """
+
+    shift: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray  # 0: none, as no transition leads to the start, state 0
+
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        place = self.shift.take(state) + symbol
+        return np.where(self.owner.take(place) == state, self.target.take(place), 0)
+
+
 @dataclass
 class CrossParser:
-    """Suffix automata as dense transition tables over one shared alphabet."""
+    """One automaton per language over one shared alphabet."""
 
     languages: list[str]
     alphabet: list[int]  # code points of symbols 2, 3, ...
-    tables: list[np.ndarray]  # [state * symbols + symbol] -> state; 0: none, state 0: start
+    automata: list[Automaton]
     lengths: list[int]
 
 
-def _automaton(symbols: list[int], size: int) -> np.ndarray:
-    """Suffix automaton of a symbol sequence; UNKNOWN never matches."""
+def _automaton(symbols: list[int], size: int) -> Automaton:
+    """Suffix automaton of a sequence of symbols below ``size``."""
     follow: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in symbols:
@@ -85,11 +100,21 @@ def _automaton(symbols: list[int], size: int) -> np.ndarray:
                     at = link[at]
                 link[target] = link[state] = copy
         last = state
-    table = np.zeros((len(follow), size), np.int32)
-    for state, edges in enumerate(follow):
-        for symbol, target in edges.items():
-            table[state, symbol] = target
-    return table.ravel()
+    return _placed(follow, size)
+
+
+def _placed(follow: list[dict[int, int]], size: int) -> Automaton:
+    """Lay all states' transitions into one table, at most half full, the largest states first."""
+    room = 1 << (2 * sum(map(len, follow))).bit_length()
+    shift, owner, target = [0] * len(follow), [-1] * (room + size), [0] * (room + size)
+    for state in sorted(range(len(follow)), key=lambda s: -len(follow[s])):
+        at = state % room
+        while any(owner[at + symbol] >= 0 for symbol in follow[state]):
+            at = (5 * at + 1) % room  # comes past every place once
+        shift[state] = at
+        for symbol, following in follow[state].items():
+            owner[at + symbol], target[at + symbol] = state, following
+    return Automaton(*(np.array(v, np.int32) for v in (shift, owner, target)))
 
 
 def _symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,26 +128,29 @@ def _symbols(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _symbol_table(alphabet: list[int]) -> np.ndarray:
+    """For every code point its symbol: a letter's, BREAK, or UNKNOWN."""
     letters = _letters()
-    table = np.where(letters == 0, BREAK, UNKNOWN).astype(np.uint8)
-    for symbol, code in enumerate(alphabet, 2):
-        table[letters == code] = symbol
-    return table
+    symbols = np.zeros(len(letters), np.int32)
+    symbols[alphabet] = np.arange(2, len(alphabet) + 2)
+    return np.where(letters == 0, BREAK, symbols[letters]).astype(np.int32)
 
 
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> CrossParser:
     """Build one automaton per label from a bounded sample of labelled texts.
 
-    The sample is chosen by a hash of the text, so it is the same on every run; copies and texts
-    with the same opening count once. Rows whose text
-    or label is null are not used. Without any labelled text the parser knows no language.
+    Each text offers one stretch of ``SAMPLE_CHARS`` characters from anywhere in it, and each label
+    keeps ``SAMPLE_TEXTS`` different ones. Place and choice follow from hashes, so the sample is the
+    same on every run and copies count once. Every letter of the sample is kept. Rows whose text or
+    label is null are not used. Without any labelled text the parser knows no language.
     """
     labelled = docs.select(F.col(label_col).alias("label"), F.col(text_col).alias("text")).where(
         F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
+    places = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text"), places) + 1).cast("int")
     order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
     sample = (
-        labelled.select("label", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        labelled.select("label", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"))
         .distinct()
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_TEXTS)
@@ -131,31 +159,26 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang") -> C
     )
     languages = sorted({r.label for r in sample})
     letters = _letters()
-    points, counts = np.unique(
-        letters[_code_points("".join(r.text for r in sample))], return_counts=True
-    )
-    common = sorted(zip(-counts, points, strict=True))
-    alphabet = [int(p) for _, p in common if p][:253]
+    used = np.unique(letters[_code_points("".join(r.text for r in sample))])
+    alphabet = used[used > 0].tolist()
     table = _symbol_table(alphabet)
-    tables, lengths = [], []
+    automata, lengths = [], []
     for language in languages:
-        texts = [f"{r.text} " for r in sample if r.label == language]
-        symbols, _ = _symbols(texts, table)
-        symbols = symbols[:SAMPLE_SYMBOLS].tolist()
+        symbols, _ = _symbols([f"{r.text} " for r in sample if r.label == language], table)
         lengths.append(len(symbols))
-        tables.append(_automaton(symbols, len(alphabet) + 2))
-        tables[-1][UNKNOWN :: len(alphabet) + 2] = 0
-    return CrossParser(languages, alphabet, tables, lengths)
+        automata.append(_automaton(symbols.tolist(), len(alphabet) + 2))
+    return CrossParser(languages, alphabet, automata, lengths)
 
 
-def _phrases(lanes: np.ndarray, active: np.ndarray, table: np.ndarray, size: int) -> np.ndarray:
+def _phrases(lanes: np.ndarray, active: np.ndarray, automaton: Automaton) -> np.ndarray:
     """Number of phrases in each lane; ``active[t]`` lanes are longer than t, the longest first."""
-    state = np.zeros(lanes.shape[1], np.int64)
+    state = np.zeros(lanes.shape[1], np.int32)
     phrases = np.zeros(lanes.shape[1], np.int64)
-    start = table[:size].astype(np.int64)
+    begin = automaton.shift[0]
+    start = np.where(automaton.owner[begin:] == 0, automaton.target[begin:], 0)
     for symbol, n in zip(lanes, active, strict=True):
         symbol, before = symbol[:n], state[:n]
-        after = table.take(before * size + symbol).astype(np.int64)
+        after = automaton.follow(before, symbol)
         broken = after == 0
         phrases[:n] += broken | (before == 0)
         state[:n] = np.where(broken, start.take(symbol), after)
@@ -176,10 +199,10 @@ def parse(texts: list[str], model: CrossParser, table: np.ndarray) -> tuple[np.n
     order = np.argsort(-length, kind="stable")
     begin, length = begin[order], length[order]
     steps = np.arange(length[0])
-    lanes = symbols[np.minimum(begin + steps[:, None], len(symbols) - 1)].astype(np.int64)
+    lanes = symbols[np.minimum(begin + steps[:, None], len(symbols) - 1)]
     active = np.searchsorted(-length, -steps, side="left")
-    for k, transitions in enumerate(model.tables):
-        phrases = _phrases(lanes, active, transitions, len(model.alphabet) + 2)
+    for k, automaton in enumerate(model.automata):
+        phrases = _phrases(lanes, active, automaton)
         bits[:, k] = np.bincount(row[begin], phrases, len(texts)) * np.log2(model.lengths[k] + 1)
     return bits, lettered
 
