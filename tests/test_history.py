@@ -11,7 +11,6 @@ from airstar import schemas
 from airstar.operators import forecast as P
 from airstar.operators import history as H
 from airstar.plans import forecast, history, ingest
-from airstar.sources import tables
 from tests.sqlcheck import assert_same
 
 UTC = timezone.utc
@@ -66,21 +65,21 @@ def test_missing_hours_of_partial_months(spark):
         ("Brea", "2024-01"): (date(2024, 1, 1), new_year, new_year + 3 * 3600 - 1, 3, False)}
 
 
-def test_reopened_calls_land_again_once(spark, sf_small, tmp_path):
-    """A call whose rows were lost is open until it lands; all others stay skipped."""
-    repaired, store = str(tmp_path / "repaired"), str(tmp_path / "store")
-    keys = ["run_date", "city", "label"]
-    lowered = lambda df: df.withColumn("city", F.lower("city")).select(*keys).distinct()
-    ok = ingest.fetch_outcomes(spark, sf_small).filter("status = 'ok' AND n_rows > 0")
-    status = history.repair_manifest(spark, sf_small, repaired)
-    closed = lowered(status.filter("status != 'reopened'"))
-    open_calls = {tuple(r) for r in lowered(ok).join(closed, keys, "left_anti").collect()}
-    reopened = {tuple(r) for r in lowered(status.filter("status = 'reopened'")).collect()}
-    landed = ingest.land_responses(spark, sf_small, store, repaired)
-    assert {tuple(r) for r in lowered(landed).collect()} == open_calls
-    assert status.groupBy(*keys).count().filter("count > 1").isEmpty()
-    assert ingest.land_responses(spark, sf_small, store, repaired).isEmpty()
-    assert reopened or not tables.manifest(spark, sf_small).isEmpty()
+def test_reopened_calls_land_again_once(spark, tmp_path):
+    """Of three made-up calls, Alba's rows were lost, Brea's are there and Cora's never landed."""
+    day, at = date(2024, 1, 5), datetime(2024, 1, 5, 8, tzinfo=UTC)
+    body = '{"list": [{"dt": 1704438000, "main": {"aqi": 2}}]}'
+    calls = [(k, city, 1.0, 2.0, day, "07h", None, None, at, 200, None, body) for k, city in enumerate(("Alba", "Brea", "Cora"))]
+    raw = ("Brea ", 1.0, 2.0, "2024-01-05 07:00:00Z", 2.0, *[None] * 8, day, "07h", at)
+    entries = [(day, city, "07h", 1, at, at, at) for city in ("Alba", "Brea", "Brea")]
+    for name, rows in {"aq_responses": calls, "aq_readings_raw": [raw], "aq_landed": entries}.items():
+        spark.createDataFrame(rows, schemas.TABLE_SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    tables_dir, repaired, store = str(tmp_path), str(tmp_path / "repaired"), str(tmp_path / "store")
+    status = {r.city: (r.status, r.n_rows) for r in history.repair_manifest(spark, tables_dir, repaired).collect()}
+    assert status == {"alba": ("reopened", 0), "brea": ("kept", 1)}
+    landed = lambda: sorted(r.city for r in ingest.land_responses(spark, tables_dir, store, repaired).collect())
+    assert landed() == ["Alba", "Cora"]
+    assert landed() == []
 
 
 def test_forecasts_beat_the_mean_and_know_nothing_of_the_future(spark, sf_mid, tmp_path):
