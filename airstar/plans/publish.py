@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airstar.functions import utc_date
+from airstar.functions import strip_ws, utc_date
 from airstar.operators import clean as clean_ops
 from airstar.operators import quality
 from airstar.operators import star as star_ops
@@ -227,6 +227,22 @@ def publish_star_tables(spark: SparkSession, tables_dir: str, database: str = "a
     return published_join(spark, database)
 
 
+def landed_by_build(raw: DataFrame, build_times: list[datetime]) -> DataFrame:
+    """The winning readings among those that landed between two of the ascending ``build_times``.
+
+    ``build`` is the position of the first build that knows a reading. The winner of several such
+    spans is among their winners, so raw rows are parsed and ranked once, not for every build.
+    """
+    spark = raw.sparkSession
+    known = clean_ops.typed_raw(raw.where(F.col("ingested_at") < F.lit(build_times[-1]))).withColumn("city", strip_ws("city"))
+    build = sum((F.col("ingested_at") >= F.lit(at)).cast("int") for at in build_times)
+    columns = ["city", "datetime", *MEASURES, "ingested_at", "build"]
+    best = clean_ops.latest_per_hour(known.withColumn("build", build).select(*columns), within=["build"]).select(*columns)
+    path = workspace(spark, "landed")
+    best.write.partitionBy("build").parquet(path)
+    return spark.read.schema(best.schema).parquet(path)
+
+
 def versioned_star(
     spark: SparkSession, tables_dir: str, build_times: tuple[datetime, ...] = BUILD_TIMES, keep_days: int = 60,
     root: str | None = None,
@@ -240,13 +256,14 @@ def versioned_star(
     ``status`` ('current', 'kept' or 'expired') and its tables' row counts.
     """
     root = root or f"{workspace(spark, 'versions')}/star"
-    raw, locations = tables.raw_readings(spark, tables_dir), tables.locations(spark, tables_dir)
-    for at in sorted(build_times):
-        known = raw.where(F.col("ingested_at") < F.lit(at))
+    locations = tables.locations(spark, tables_dir)
+    landed = landed_by_build(tables.raw_readings(spark, tables_dir), sorted(build_times))
+    for nth, at in enumerate(sorted(build_times)):
+        known = landed.where(F.col("build") <= nth)
         if known.isEmpty():
             continue
         clean = workspace(spark, "clean")
-        store.write_clean(clean_ops.clean_observations(known, locations), clean)
+        store.write_clean(clean_ops.clean_from_typed(known, locations), clean)
         build_star_tables(spark, store.read_clean(spark, clean), root, at)
     current = versions.current(spark, root)
     old = versions.expired(spark, root, max(build_times) - timedelta(days=keep_days))

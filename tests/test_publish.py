@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 import pytest
+from pyspark.sql import functions as F
 
 from airstar.plans import publish as P
+from airstar.schemas import CONCENTRATIONS
 from tests.sqlcheck import assert_same
 
 
@@ -267,3 +271,24 @@ def test_a_failed_append_leaves_the_live_tables_alone(spark, sf_small, tmp_path,
     monkeypatch.setattr(jdbc, "append_tables", lambda *args: None)
     assert P.load_star(*star, settings).first().status == "loaded"
     assert [s for s in conn.sent if s.endswith(live)][:1] == ["DELETE FROM fact_air_quality"]
+
+
+def test_builds_start_from_the_winners_of_what_landed(spark):
+    """Each build's clean rows equal those of all raw rows landed before it."""
+    from airstar.operators import clean
+
+    utc = lambda month, day: datetime(2024, month, day, tzinfo=timezone.utc)
+    landed = [utc(1, 5), utc(1, 20), utc(2, 3), utc(2, 9), utc(3, 1), None]
+    rows = [(city, f"2024-01-0{1 + k % 2} 10:{(k * 17 + len(city)) % 60:02d}:00", float(k), at)
+            for city in ("Rome ", "Rome", "Oslo") for k, at in enumerate(landed)]
+    raw = spark.createDataFrame(rows, "city string, datetime string, aqi double, ingested_at timestamp")
+    raw = raw.select("*", *(F.lit(1.0).alias(c) for c in ("lat", "lon", *CONCENTRATIONS)),
+                     F.lit(None).cast("date").alias("run_date"), F.lit("x").alias("label"))
+    places = spark.createDataFrame([("Rome", "IT", 1.0, 2.0)], "city string, country string, lat double, lon double")
+    times = [utc(2, 1), utc(3, 1)]
+    known = P.landed_by_build(raw, times)
+    assert known.groupBy("city", F.date_trunc("hour", "datetime"), "build").count().where("count > 1").isEmpty()
+    for nth, at in enumerate(times):
+        want = clean.clean_observations(raw.where(F.col("ingested_at") < F.lit(at)), places)
+        got = clean.clean_from_typed(known.where(F.col("build") <= nth), places)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
