@@ -40,6 +40,8 @@ FREQUENT = 1_000_000
 #: overlap by the difference, so all but a text's first tokens have at least that much context.
 CONTEXT, STRIDE = 24, 18
 CLASS, CLASSES, WIDTH = 64, 64, 32
+#: Rows that are multiplied at a time.
+BLOCK = 192
 END = ""  # no word is empty
 
 
@@ -84,14 +86,39 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return values @ np.ones(values.shape[-1], values.dtype)
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``rows @ matrix``, in blocks of rows: many small products are faster than a long one."""
+    out = np.empty((len(rows), matrix.shape[1]), rows.dtype) if out is None else out
+    full = len(rows) - len(rows) % BLOCK
+    if full:
+        block = lambda a: a[:full].reshape(-1, BLOCK, a.shape[1])
+        np.matmul(block(rows), matrix, out=block(out))
+    if full < len(rows):
+        np.matmul(rows[full:], matrix, out=out[full:])
+    return out
+
+
+def _across(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, in blocks of rows."""
+    full = len(left) - len(left) % BLOCK
+    block = lambda a: a[:full].reshape(-1, BLOCK, a.shape[1])
+    total = left[full:].T @ right[full:]
+    if full:
+        total += (block(left).transpose(0, 2, 1) @ block(right)).sum(axis=0)
+    return total
+
+
+def _turned(matrix: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(matrix.T)
+
+
 def _attend(w: dict[str, np.ndarray], ids: np.ndarray, first: int = 0) -> dict[str, np.ndarray]:
     """All intermediate values for windows of places, shape (windows, positions); positions before
     ``first`` are context only."""
     number, length = ids.shape
     x = w["embed"].take(ids, axis=0)
     x += w["position"][:length]
-    # one large product is faster than one for each window
-    q, k, v = np.split((x.reshape(-1, WIDTH) @ w["project"]).reshape(number, length, -1), 3, axis=2)
+    q, k, v = np.split(_times(x.reshape(-1, WIDTH), w["project"]).reshape(number, length, -1), 3, axis=2)
     attention = q[:, first:] @ k.transpose(0, 2, 1)
     attention *= np.float32(WIDTH**-0.5)
     _exp(attention)
@@ -99,42 +126,52 @@ def _attend(w: dict[str, np.ndarray], ids: np.ndarray, first: int = 0) -> dict[s
     attention /= _row_sums(attention)[..., None]
     h = attention @ v
     h += x[:, first:]
-    inner = h.reshape(-1, WIDTH) @ w["inner"]
+    inner = _times(h.reshape(-1, WIDTH), w["inner"])
     np.maximum(inner, 0, out=inner)
-    out = (inner @ w["outer"]).reshape(h.shape)
+    out = _times(inner, w["outer"]).reshape(h.shape)
     out += h
     return {"x": x, "q": q, "k": k, "v": v, "attention": attention, "h": h, "inner": inner, "out": out}
 
 
 def _predict(w: dict[str, np.ndarray], z: np.ndarray, target: np.ndarray, grads: dict[str, np.ndarray] | None = None):
-    """Natural log probability of each target place; with ``grads``, also the gradient in ``z``."""
-    group, member = target // CLASS, target % CLASS
-
-    def step(z: np.ndarray, at: np.ndarray, weight: np.ndarray):
-        logits = z @ weight
-        place = np.arange(len(z)), at
+    """Natural log probability of each target place; with ``grads``, also the gradient of their
+    mean loss in ``z``."""
+    # By class, so that each class takes one product for all its targets; what follows is one step for all.
+    order = np.argsort((target // CLASS).astype(np.uint8), kind="stable")  # of small integers: a radix sort
+    sorted_target = target.take(order)
+    group, member = sorted_target // CLASS, sorted_target % CLASS
+    bounds = np.cumsum(np.bincount(group, minlength=CLASSES)).tolist()
+    owns = [(c, slice(*own)) for c, own in enumerate(zip([0, *bounds], bounds)) if own[0] < own[1]]
+    inputs = np.ones((len(z), z.shape[1] + 1), z.dtype)
+    inputs[:, :-1] = z.take(order, axis=0)
+
+    def step(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log probabilities of the places ``at``; leaves the error in ``logits``."""
+        place = np.arange(len(at)), at
         logs = logits[place]
         total = _row_sums(_exp(logits))
         if grads is not None:
-            logits /= total[:, None]
-            logits[place] -= 1
-        return logs - np.log(total), logits
-
-    z = np.column_stack([z, np.ones(len(z), z.dtype)])
-    logs, error = step(z, group, w["classes"])
-    if grads is not None:
-        grads["classes"] = z.T @ error
-        back = error @ w["classes"][:-1].T
-    order = np.argsort(group.astype(np.uint8), kind="stable")  # of small integers: a radix sort
-    bounds = np.cumsum(np.bincount(group, minlength=CLASSES))
-    z, member = z.take(order, axis=0), member[order]
-    for c, own in enumerate(map(slice, [0, *bounds[:-1]], bounds)):
-        more, error = step(z[own], member[own], w["members"][c])
-        logs[order[own]] += more
-        if grads is not None:
-            grads["members"][c] = z[own].T @ error
-            back[order[own]] += error @ w["members"][c, :-1].T
-    return (logs, back) if grads is not None else logs
+            logits *= (1 / (total * len(at)))[:, None]
+            logits[place] -= np.float32(1 / len(at))
+        return logs - np.log(total)
+
+    classes = _times(inputs, w["classes"])
+    members = np.empty((len(z), CLASS), z.dtype)
+    for c, own in owns:
+        _times(inputs[own], w["members"][c], members[own])
+    logs = np.empty(len(z), z.dtype)
+    logs[order] = step(classes, group) + step(members, member)
+    if grads is None:
+        return logs
+    grads["classes"] = _across(inputs, classes)
+    sorted_back = _times(classes, _turned(w["classes"][:-1]))
+    turned = np.ascontiguousarray(w["members"][:, :-1].transpose(0, 2, 1))
+    for c, own in owns:
+        grads["members"][c] = _across(inputs[own], members[own])
+        sorted_back[own] += _times(members[own], turned[c])
+    back = np.empty_like(z)
+    back[order] = sorted_back
+    return logs, back
 
 
 def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, target: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -142,21 +179,33 @@ def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, target: np.ndarray) ->
     g = {name: np.zeros_like(value) for name, value in w.items()}
     s = _attend(w, ids)
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    logs, back = _predict(w, flat(s["out"]), target.ravel(), g)
-    out = back.reshape(s["out"].shape)
-    g["outer"] = s["inner"].T @ flat(out)
-    inner = (out @ w["outer"].T) * (s["inner"].reshape(*ids.shape, -1) > 0)
-    g["inner"] = flat(s["h"]).T @ flat(inner)
-    h = out + inner @ w["inner"].T
-    value = s["attention"].transpose(0, 2, 1) @ h
-    share = h @ s["v"].transpose(0, 2, 1)
-    scores = s["attention"] * (share - (share * s["attention"]).sum(axis=-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-    parts = np.concatenate([scores @ s["k"], scores.transpose(0, 2, 1) @ s["q"], value], axis=2)
-    g["project"] = flat(s["x"]).T @ flat(parts)
-    x = h + parts @ w["project"].T
-    g["position"][: ids.shape[1]] = x.sum(axis=0)
-    np.add.at(g["embed"], ids.ravel(), flat(x))
-    return -float(logs.mean()), {name: value / target.size for name, value in g.items()}
+    logs, out = _predict(w, flat(s["out"]), target.ravel(), g)
+    g["outer"] = _across(s["inner"], out)
+    inner = _times(out, _turned(w["outer"]))
+    inner *= s["inner"] > 0
+    g["inner"] = _across(flat(s["h"]), inner)
+    out += _times(inner, _turned(w["inner"]))
+    h, attention = out.reshape(s["h"].shape), s["attention"]
+    scores = h @ s["v"].transpose(0, 2, 1)
+    scores -= np.einsum("nij,nij->ni", scores, attention)[..., None]
+    scores *= attention
+    scores *= np.float32(WIDTH**-0.5)
+    parts = np.empty((*ids.shape, 3 * WIDTH), h.dtype)
+    for part, (left, right) in zip(
+        np.split(parts, 3, axis=2),
+        [(scores, s["k"]), (scores.transpose(0, 2, 1), s["q"]), (attention.transpose(0, 2, 1), h)],
+        strict=True,
+    ):
+        np.matmul(left, right, out=part)
+    g["project"] = _across(flat(s["x"]), flat(parts))
+    x = _times(flat(parts), _turned(w["project"]))
+    x += out
+    g["position"][: ids.shape[1]] = x.reshape(h.shape).sum(axis=0)
+    order = np.argsort(ids.ravel().astype(np.uint16), kind="stable")
+    own = ids.ravel()[order]
+    first = np.flatnonzero(np.diff(own, prepend=-1))
+    g["embed"][own[first]] = np.add.reduceat(x.take(order, axis=0), first, axis=0)
+    return -float(logs.mean()), g
 
 
 def _windows(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -179,11 +228,22 @@ def fit(w: dict[str, np.ndarray], streams: Iterable[np.ndarray], rate: float, se
             own = order[at : at + batch]
             _, g = _gradients(w, ids[own], target[own])
             step += 1
-            now = np.float32(rate * min(1, step / 20))
+            # the corrections for the first steps are single numbers, so they are taken out of the sums over weights
+            spread = (1 - 0.99**step) ** 0.5
+            now = rate * min(1, step / 20) * spread / (1 - 0.9**step)
             for name, value in w.items():
-                mean[name] += 0.1 * (g[name] - mean[name])
-                square[name] += 0.01 * (g[name] ** 2 - square[name])
-                value -= now * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+                change = g[name]
+                mean[name] *= 0.9
+                mean[name] += 0.1 * change
+                change *= change
+                change *= 0.01
+                square[name] *= 0.99
+                square[name] += change
+                np.sqrt(square[name], out=change)
+                change += 1e-8 * spread
+                np.divide(mean[name], change, out=change)
+                change *= now
+                value -= change
     return seen
 
 
