@@ -38,6 +38,13 @@ def winners(typed: DataFrame) -> DataFrame:
     return top.select(*WINNER_COLUMNS).withColumn(PARTITION, utc_date("hour_bucket"))
 
 
+def stored_winners(typed: DataFrame) -> DataFrame:
+    """The ``winners`` of typed readings, ranked and stored once for all that read them."""
+    path = workspace(typed.sparkSession, "batch_winners")
+    winners(typed).write.parquet(path)
+    return typed.sparkSession.read.schema(STORE_SCHEMA).parquet(path)
+
+
 def _write_version(rows: DataFrame, root: str) -> None:
     path = versions.new_version(root)
     rows.hint("rebalance", F.col(PARTITION)).write.mode("errorifexists").partitionBy(PARTITION).parquet(path)
@@ -83,17 +90,16 @@ def clean_view(store: DataFrame, locations: DataFrame) -> DataFrame:
     return enrich(current_winners(store), locations).select(*CLEAN_COLUMNS)
 
 
-def merge_plan(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """The winner of every group of the dates that ``batch`` touches, with the action taken.
+def merge_plan(store: DataFrame, top: DataFrame) -> DataFrame:
+    """The winner of every group of the dates that a batch touches, with the action taken.
+
+    ``top`` are the batch's ``stored_winners``: they give the touched dates, then are merged.
 
     ``action`` is 'insert' when a touched group had no stored row, 'replace' when a batch row
     wins, 'keep' when the stored winner still wins (it also wins exact ties), and null for the
     groups of those dates that the batch does not touch.
     """
-    # Stored once: the winners give the touched dates, then are merged.
-    path = workspace(batch.sparkSession, "batch_winners")
-    winners(batch).write.parquet(path)
-    incoming = batch.sparkSession.read.schema(STORE_SCHEMA).parquet(path).withColumn("_from_batch", F.lit(True))
+    incoming = top.withColumn("_from_batch", F.lit(True))
     # The touched dates are few (at most one per calendar day of the batch's event times), so
     # they come back as a list and prune the store's partitions statically.
     dates = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
@@ -124,14 +130,19 @@ def merge_plan(store: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_into_store(spark: SparkSession, store_root: str, batch: DataFrame, work_path: str) -> DataFrame:
-    """Merge ``batch`` (typed rows, stripped city) into the store; return each touched group's action.
+    """Merge ``batch`` (typed rows, stripped city) into the store; return each touched group's action."""
+    return merge_winners(spark, store_root, stored_winners(batch), work_path)
+
+
+def merge_winners(spark: SparkSession, store_root: str, top: DataFrame, work_path: str) -> DataFrame:
+    """Merge a batch's ``stored_winners`` into the store; return each touched group's action.
 
     The plan for the touched groups is written once to the fresh ``work_path``; then the new
     winners ('insert' and 'replace') are appended to the store. Nothing is rewritten or deleted.
     """
     store_path = _current_path(spark, store_root)
     stored = spark.read.schema(STORE_SCHEMA).parquet(store_path)
-    plan = merge_plan(stored, batch).filter(F.col("action").isNotNull())
+    plan = merge_plan(stored, top).filter(F.col("action").isNotNull())
     plan.write.mode("errorifexists").parquet(work_path)
     staged = spark.read.parquet(work_path)
     (

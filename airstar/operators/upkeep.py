@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from airstar.functions import utc_date
 from airstar.operators import star as star_ops
 from airstar.operators.clean import enrich, winner_order
-from airstar.operators.merge import STORE_SCHEMA, WINNER_COLUMNS, winners
+from airstar.operators.merge import STORE_SCHEMA, WINNER_COLUMNS, stored_winners
 from airstar.schemas import FACT, MEASURES
 from airstar.session import sized_broadcast, workspace
 from airstar.sources import commits
@@ -58,10 +58,13 @@ def update(spark: SparkSession, root: str, batch: DataFrame) -> list[str]:
     A month is written again only if a fact of it is new or has another winner. Applying a batch
     again changes nothing.
     """
+    return update_from_winners(spark, root, stored_winners(batch))
+
+
+def update_from_winners(spark: SparkSession, root: str, top: DataFrame) -> list[str]:
+    """The same as ``update``, for a batch's ``stored_winners``."""
     month = F.coalesce(F.date_format(utc_date("hour_bucket"), "yyyy-MM"), F.lit(NO_MONTH))
-    path = workspace(spark, "incoming")
-    winners(batch).select(*WINNER_COLUMNS, month.alias("month")).write.parquet(path)
-    incoming = spark.read.parquet(path).withColumn("late", F.lit(True))
+    incoming = top.select(*WINNER_COLUMNS, month.alias("month")).withColumn("late", F.lit(True))
     touched = {r.month for r in incoming.select("month").distinct().collect()}
     while True:
         number, parts = commits.latest(spark, root)

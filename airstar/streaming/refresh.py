@@ -30,18 +30,15 @@ def refresh_batch(batch: DataFrame, batch_id: int, store_root: str,
     spark = batch.sparkSession
     if batch.isEmpty():
         return
-    typed = typed_raw(batch).withColumn("city", strip_ws("city")).persist()
-    try:
-        store = f"{store_root}/{STORE_DIR}"
-        if versions.current(spark, store) is not None:
-            work = f"{store_root}/{WORK_DIR}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-            M.merge_into_store(spark, store, typed, work)
-        else:
-            M.write_store(M.winners(typed), store)
-        if with_star:
-            upkeep.update(spark, f"{store_root}/{STAR_DIR}", typed)
-    finally:
-        typed.unpersist()
+    # ranked once, for the store and the star
+    top = M.stored_winners(typed_raw(batch).withColumn("city", strip_ws("city")))
+    store = f"{store_root}/{STORE_DIR}"
+    if versions.current(spark, store) is not None:
+        M.merge_winners(spark, store, top, f"{store_root}/{WORK_DIR}/batch={batch_id}-{uuid.uuid4().hex[:8]}")
+    else:
+        M.write_store(top, store)
+    if with_star:
+        upkeep.update_from_winners(spark, f"{store_root}/{STAR_DIR}", top)
     if compact_every and batch_id > 0 and batch_id % compact_every == 0:
         M.compact_store(spark, store)
 

@@ -76,3 +76,18 @@ def test_updates_equal_a_rebuild_and_leave_other_months_alone(spark, odd_dir, tm
     first = fact.where("fact_id = 1").first()
     assert (first.city_id, first.time_id) == (1, 1) and cities.where("city_id = 1").first().city == "!first"
     assert sorted(r.fact_id for r in fact.select("fact_id").collect()) == list(range(1, size + 2))
+
+
+def test_a_streamed_batch_is_ranked_once(spark, odd_dir, tmp_path, monkeypatch):
+    """The store and the star share the winners of a batch, also when both exist already."""
+    from pyspark.sql import functions as F
+
+    from airstar.streaming import refresh
+
+    ranked, rank = [], M.latest_per_hour
+    monkeypatch.setattr(M, "latest_per_hour", lambda typed: ranked.append(1) or rank(typed))
+    raw = tables.raw_readings(spark, odd_dir)
+    for k in range(2):
+        refresh.refresh_batch(raw.where(F.pmod(F.hash("ingested_at"), F.lit(2)) == k), k, str(tmp_path), with_star=True)
+        assert len(ranked) == k + 1
+    assert_same(refresh.clean_table(spark, str(tmp_path), tables.locations(spark, odd_dir)), CLEAN_ROWS_SQL, odd_dir)
