@@ -25,16 +25,13 @@ OUTPUT_COLUMNS = ["city", "window_start", "window_end", "datetime", *MEASURES, "
 
 def latest_in_windows(typed: DataFrame, lateness: str) -> DataFrame:
     """Per city and one-hour window, the winning reading; typed rows with stripped city."""
-    ordered = F.struct(
-        *[F.coalesce(F.col(c).cast("double"), F.lit(float("-inf"))).alias(c) for c in MEASURES]
-    )
-    key = F.struct(F.col("datetime"), F.col("ingested_at"), ordered)
-    row = F.struct("datetime", *MEASURES, "ingested_at")
+    # the greatest row wins, and a null measure is less than any other
+    row = F.struct("datetime", "ingested_at", *MEASURES)
     return (
         typed.filter(F.col("datetime").isNotNull())
         .withWatermark("datetime", lateness)
         .groupBy("city", F.window("datetime", "1 hour").alias("w"))
-        .agg(F.max_by(row, key).alias("r"))
+        .agg(F.max(row).alias("r"))
         .select(
             "city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
             *[F.col(f"r.{c}").alias(c) for c in ["datetime", *MEASURES, "ingested_at"]],
