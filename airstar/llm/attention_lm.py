@@ -42,6 +42,8 @@ CONTEXT, STRIDE = 24, 18
 CLASS, CLASSES, WIDTH = 64, 64, 32
 #: Rows that are multiplied at a time.
 BLOCK = 192
+#: Bytes of text scored at a time: the arrays for a slice take about ten times as much.
+SCORED_BYTES = 2 << 20
 END = ""  # no word is empty
 
 
@@ -415,7 +417,7 @@ def score_texts(
         subwords = encoder(tokenizer_path)
         end = number[pc.index(frequent, END).as_py()]  # the last, 0, if there is none
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SCORED_BYTES):
                 found = words(_lower(part["text"]))
                 at = pc.fill_null(pc.index_in(found.distinct, frequent), len(frequent)).to_numpy(zero_copy_only=False)
                 n = number[at][found.index]
